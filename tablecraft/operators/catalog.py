@@ -21,9 +21,14 @@ def load_database(spark: SparkSession, database: str,
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
-    """The tables of a database with their row counts (one count job per table)."""
+    """The tables of a database with their row counts (one count job per table).
+
+    Session-scoped temporary views, which every database lists, are left out.
+    """
     rows = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
         count = spark.table(f"{database}.{t.name}").count()
         rows.append((database, t.name, t.tableType, bool(t.isTemporary), count))
     return spark.createDataFrame(

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablecraft.functions.dates import (age_years, as_of_utc, lower_camel, normalize_dates,
                                         parse_date_strict, stamp_run_time)
@@ -138,7 +139,7 @@ FROM people
 """
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def upper_udf(texts: pd.Series) -> pd.Series:
     """Upper-cases text as a vectorised user function; NULL stays NULL."""
     return texts.str.upper()

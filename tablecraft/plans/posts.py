@@ -15,7 +15,7 @@ def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB form: a value that is not JSON gives NULLs, as does a field of the wrong type.
-_POST = "CASE WHEN json_valid(CAST(value AS VARCHAR)) THEN CAST(value AS VARCHAR) END"
+_POST = "CASE WHEN json_valid(decode(value)) THEN decode(value) END"
 
 
 def _field(path: str, sql_type: str) -> str:

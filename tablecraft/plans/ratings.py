@@ -15,7 +15,7 @@ from tablecraft.tables import load
 VOTE_COLUMNS = slice(5, 15)
 
 _VOTES_SQL = ("list_filter([votes_10, votes_9, votes_8, votes_7, votes_6, votes_5, "
-              "votes_4, votes_3, votes_2, votes_1], x -> x IS NOT NULL)")
+              "votes_4, votes_3, votes_2, votes_1], lambda x: x IS NOT NULL)")
 
 
 def vote_columns(df: DataFrame) -> list[str]:

@@ -167,6 +167,11 @@ def write_columnar(df: DataFrame, path: str, overwrite: bool = False,
 
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """CSV with a header in the common dialect; NULL and empty text as empty fields."""
+    """CSV with a header in the common dialect; NULL and empty text as empty fields.
+
+    Spaces at the ends of values are kept (Spark's writer trims them by default).
+    """
     (df.write.mode("overwrite" if overwrite else "errorifexists")
-     .options(**CSV_DIALECT).option("emptyValue", "").csv(path))
+     .options(**CSV_DIALECT).option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))

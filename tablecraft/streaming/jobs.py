@@ -67,15 +67,23 @@ def replace_folder_each_batch(folder: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_latest_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete result written by :func:`replace_folder_each_batch`."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "_SUCCESS").load(folder).select("path"))
-    latest = (listing.select(F.regexp_extract("path", r"/batch=(\d+)/_SUCCESS$", 1)
-                             .cast("long").alias("b"))
-              .agg(F.max("b")).collect()[0][0])
-    if latest is None:
+    """The newest complete result written by :func:`replace_folder_each_batch`.
+
+    A batch folder counts once Spark's commit marker (``_SUCCESS``) is in it;
+    only folder names are listed, on the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+    if not done:
         raise FileNotFoundError(f"no complete result under {folder}")
-    return spark.read.parquet(f"{folder}/batch={latest}")
+    return spark.read.parquet(f"{folder.rstrip('/')}/batch={max(done)}")
 
 
 def publish_to_parquet(spark: SparkSession, result: DataFrame, folder: str,
