@@ -11,8 +11,8 @@ def load_database(spark: SparkSession, database: str,
                   tables: Mapping[str, DataFrame]) -> DataFrame:
     """Create ``database`` if missing, save each frame as a managed table, list them.
 
-    Returns one row per table of the database: database, table_name,
-    table_type, is_temporary and row_count.
+    Returns one row per table of the database (views left out): database,
+    table_name, table_type, is_temporary and row_count.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, df in tables.items():
@@ -20,14 +20,15 @@ def load_database(spark: SparkSession, database: str,
     return list_tables(spark, database)
 
 
-def list_tables(spark: SparkSession, database: str) -> DataFrame:
+def list_tables(spark: SparkSession, database: str, views: bool = False) -> DataFrame:
     """The tables of a database with their row counts (one count job per table).
 
-    Session-scoped temporary views, which every database lists, are left out.
+    Session-scoped temporary views, which every database lists, are left out,
+    and so are the database's views unless ``views``.
     """
     rows = []
     for t in spark.catalog.listTables(database):
-        if t.isTemporary:
+        if t.isTemporary or (t.tableType == "VIEW" and not views):
             continue
         count = spark.table(f"{database}.{t.name}").count()
         rows.append((database, t.name, t.tableType, bool(t.isTemporary), count))
