@@ -253,21 +253,21 @@ def compact(spark: SparkSession, name: str, root: str,
     df = spark.table(name)
     parts = _partition_cols(spark, name)
     counts = _rows_per_partition(df, parts) if parts else [(df.count(),)]
-    slots_of = {tuple(r[:-1]): max(1, math.ceil(r[-1] / rows_per_file)) for r in counts}
-    total_slots = sum(slots_of.values())
+    slots = [(*r[:-1], max(1, math.ceil(r[-1] / rows_per_file))) for r in counts]
+    total_slots = sum(s[-1] for s in slots)
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     if parts:
-        slot_expr = F.lit(1)
-        for values, slots in slots_of.items():
-            cond = F.lit(True)
-            for c, v in zip(parts, values):
-                cond = cond & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-            slot_expr = F.when(cond, F.lit(slots)).otherwise(slot_expr) if slots > 1 \
-                else slot_expr
-        slots_col = slot_expr
+        # One row per partition folder, a size known from the count just taken.
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        plan = spark.createDataFrame(
+            slots, ", ".join([f"`_p_{c}` {types[c]}" for c in parts] + ["_slots INT"]))
+        cond = [df[c].eqNullSafe(plan[f"_p_{c}"]) for c in parts]
+        with_slots = df.join(F.broadcast(plan), cond, "inner").drop(
+            *[f"_p_{c}" for c in parts])
     else:
-        slots_col = F.lit(total_slots)
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    dealt = df.withColumn("_slot", F.pmod(row_hash, slots_col.cast("long")))
+        with_slots = df.withColumn("_slots", F.lit(total_slots))
+    dealt = with_slots.withColumn(
+        "_slot", F.pmod(row_hash, F.col("_slots").cast("long"))).drop("_slots")
     laid_out = dealt.repartition(total_slots, *parts, "_slot").drop("_slot")
     out = new_data_path(root)
     _write(laid_out, out, parts)
