@@ -3,7 +3,8 @@
 A whole table is profiled in one aggregation, so each column costs a few
 accumulators per task rather than a pass of its own. Distinct counts use
 HyperLogLog++ (``approx_count_distinct``), whose memory is fixed per column
-however large the table grows.
+however large the table grows: at the default relative standard deviation of
+1% about 12 KB per column and task, which keeps the error well inside 10%.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def _as_text(c: Column, dtype: DataType) -> Column:
     return c.cast("string")
 
 
-def profile(df: DataFrame, table_name: str | None = None, rsd: float = 0.05,
+def profile(df: DataFrame, table_name: str | None = None, rsd: float = 0.01,
             lengths: bool = False) -> DataFrame:
     """One row per atomic column of ``df``.
 
@@ -86,7 +87,7 @@ def profile(df: DataFrame, table_name: str | None = None, rsd: float = 0.05,
     return out
 
 
-def profile_many(tables: Mapping[str, DataFrame], rsd: float = 0.05) -> DataFrame:
+def profile_many(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """:func:`profile` for a set of tables, one block of rows per table."""
     return reduce(DataFrame.unionByName,
                   [profile(df, name, rsd) for name, df in tables.items()])
