@@ -89,6 +89,20 @@ def cluster_retail_by_stock(spark: SparkSession, data_dir: str, column: str = "S
     return spark.table(name)
 
 
+def cluster_retail_by_customer_invoice(spark: SparkSession, data_dir: str,
+                                       root: str | None = None,
+                                       name: str = RETAIL_TABLE) -> DataFrame:
+    """Store the lines, then Z-order them on (CustomerID, InvoiceNo).
+
+    Lookups on either key then skip most files, which a sort on one key
+    gives only for that key.
+    """
+    root = _root(spark, root)
+    store_retail(spark, load(spark, data_dir, "retail_lines"), root, name)
+    store.cluster(spark, name, root, ["CustomerID", "InvoiceNo"])
+    return spark.table(name)
+
+
 def change_set(spark: SparkSession, customers: Sequence[int],
                code: str = NEW_STOCK_CODE) -> DataFrame:
     """The staged change: one row per customer with the new stock code, NULL elsewhere."""

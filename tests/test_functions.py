@@ -16,6 +16,7 @@ def one_col(spark, values, ddl):
 
 
 def test_normalize_dates_is_strict(spark):
+    # Made-up date texts covering each format and the ways text fails to parse.
     raw = ["03.02.2001", "2001-02-03", "3.2.2001", "31.02.2001", "1890", "", "c. 1890",
            "03.02.2001 in Paris", None, "2001-2-3"]
     df = one_col(spark, raw, "d STRING").select(dates.normalize_dates("d").alias("p"))
@@ -36,6 +37,7 @@ def test_lower_camel():
 
 
 def test_first_word_edges(spark):
+    # Made-up names: two words, one word, a leading space, empty, missing.
     df = one_col(spark, ["Ann Lee", "Solo", " lead", "", None], "n STRING")
     got = [r.w for r in df.select(text.first_word("n").alias("w")).collect()]
     assert got == ["Ann", "Solo", "", "", None]

@@ -42,6 +42,7 @@ CASES = [
     (retail.register_retail_table, retail.ALL_RETAIL_SQL, False),
     (retail.lookup_stock_code, retail.LOOKUP_STOCK_CODE_SQL, False),
     (retail.cluster_retail_by_stock, retail.ALL_RETAIL_SQL, False),
+    (retail.cluster_retail_by_customer_invoice, retail.ALL_RETAIL_SQL, False),
     (films.partition_films_by_title, films.PARTITION_FILMS_BY_TITLE_SQL, False),
     (devices.stage_device_changes, devices.STAGE_DEVICE_CHANGES_SQL, False),
     (devices.device_close_upsert, devices.DEVICE_CLOSE_UPSERT_SQL, False),

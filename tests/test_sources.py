@@ -93,3 +93,17 @@ def test_json_text_to_rows(spark):
     df = spark.createDataFrame([(text,), ("[]",)], "t STRING")
     got = [tuple(r) for r in json_text_to_rows(df, "t", SCHEMA).collect()]
     assert got == [("a", 1, '["p","q"]'), ("a", 1, '["p","q"]'), ("b", None, None)]
+
+
+def test_multiline_json_documents(spark):
+    # A made-up pretty-printed nested record, as a change feed would export it.
+    doc = '''[
+  {"FID": "00ab", "CaptureID": 7,
+   "info": {"name": "lane", "gain": {"up": 3, "down": 1.5}, "streets": ["a", "b"]}},
+  {"FID": "00ac", "CaptureID": 8, "info": null}
+]'''
+    path = write_lines(spark, [doc], "doc.json")
+    rows = files.read_json_multiline(spark, path).orderBy("CaptureID").collect()
+    assert [r.FID for r in rows] == ["00ab", "00ac"]
+    assert rows[0].info.gain.down == 1.5 and rows[0].info.streets == ["a", "b"]
+    assert rows[1].info is None

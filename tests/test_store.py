@@ -1,4 +1,4 @@
-"""Stored-table jobs: the upsert contract, compaction, clustering and upkeep."""
+"""Stored-table jobs: the upsert rules, compaction, clustering and upkeep."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_upsert_contract(spark):
+def test_upsert_rules(spark):
     # Target: a key held twice, a NULL key, and a key the source leaves alone.
     name, root = fresh(spark, [(1, "a", 10), (1, "b", 11), (None, "n", 12), (2, "c", 13)])
     # Source: an update to NULL, an unmatched key twice, and a NULL key.
@@ -143,3 +143,18 @@ def test_table_history_job(spark, sf001):
     assert [(r.version, r.operation, r.rows_written, r.rows_inserted, r.rows_updated)
             for r in rows] == [(0, "WRITE", total, total, 0), (1, "MERGE", total + 1, 1, hot),
                                (2, "OPTIMIZE", total + 1, 0, 0)]
+
+
+def test_z_order_narrows_both_keys(spark, sf001):
+    root = work_dir(spark, "retail")
+    lines = load(spark, sf001, "retail_lines")
+    retail.store_retail(spark, lines, root, "retail_zz", max_records_per_file=400)
+    sample = lines.where(F.col("CustomerID").isNotNull()).orderBy("InvoiceNo").first()
+    before = (store.files_covering(spark.table("retail_zz"), "CustomerID", sample.CustomerID),
+              store.files_covering(spark.table("retail_zz"), "InvoiceNo", sample.InvoiceNo))
+    store.cluster(spark, "retail_zz", root, ["CustomerID", "InvoiceNo"], rows_per_file=400)
+    after = (store.files_covering(spark.table("retail_zz"), "CustomerID", sample.CustomerID),
+             store.files_covering(spark.table("retail_zz"), "InvoiceNo", sample.InvoiceNo))
+    assert after[0] <= before[0] and after[1] <= before[1]
+    assert sorted_rows(spark.table("retail_zz")) == sorted_rows(
+        lines.select(*spark.table("retail_zz").columns))
