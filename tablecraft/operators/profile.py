@@ -2,9 +2,10 @@
 
 A whole table is profiled in one aggregation, so each column costs a few
 accumulators per task rather than a pass of its own. Distinct counts use
-HyperLogLog++ (``approx_count_distinct``), whose memory is fixed per column
-however large the table grows: at the default relative standard deviation of
-1% about 12 KB per column and task, which keeps the error well inside 10%.
+HyperLogLog sketches (``hll_sketch_agg``), whose memory is fixed per column
+however large the table grows: with 2**12 buckets, a few KB per column and
+task and a relative error near 1.6%, well inside 10%. Each sketch is one
+binary buffer, so a wide table keeps a small plan.
 """
 
 from __future__ import annotations
@@ -46,7 +47,21 @@ def _as_text(c: Column, dtype: DataType) -> Column:
     return c.cast("string")
 
 
-def profile(df: DataFrame, table_name: str | None = None, rsd: float = 0.01,
+def _sketchable(c: Column, dtype: DataType) -> Column:
+    """Sketches take whole numbers, text or bytes; other types go as their text."""
+    if isinstance(dtype, (IntegerType, LongType, StringType, BinaryType)):
+        return c
+    if isinstance(dtype, (ByteType, ShortType)):
+        return c.cast("int")
+    return _as_text(c, dtype)
+
+
+def distinct_estimate(c: Column, dtype: DataType, lg_k: int = 12) -> Column:
+    """Approximate count of distinct non-NULL values from a HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, dtype), lg_k))
+
+
+def profile(df: DataFrame, table_name: str | None = None, lg_k: int = 12,
             lengths: bool = False) -> DataFrame:
     """One row per atomic column of ``df``.
 
@@ -59,7 +74,7 @@ def profile(df: DataFrame, table_name: str | None = None, rsd: float = 0.01,
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs += [F.count_if(c.isNull()).alias(f"n{i}"),
-                 F.approx_count_distinct(c, rsd).alias(f"d{i}"),
+                 distinct_estimate(c, f.dataType, lg_k).alias(f"d{i}"),
                  F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
         if lengths and isinstance(f.dataType, StringType):
             aggs += [F.ceil(F.avg(F.length(c))).cast("bigint").alias(f"al{i}"),
@@ -87,7 +102,7 @@ def profile(df: DataFrame, table_name: str | None = None, rsd: float = 0.01,
     return out
 
 
-def profile_many(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def profile_many(tables: Mapping[str, DataFrame], lg_k: int = 12) -> DataFrame:
     """:func:`profile` for a set of tables, one block of rows per table."""
     return reduce(DataFrame.unionByName,
-                  [profile(df, name, rsd) for name, df in tables.items()])
+                  [profile(df, name, lg_k) for name, df in tables.items()])

@@ -29,6 +29,6 @@ NULL_COUNTS_PER_COLUMN_SQL = "\nUNION ALL\n".join(_null_counts_sql(t) for t in T
 
 def column_stats_all_tables(spark: SparkSession, data_dir: str,
                             tables: Sequence[str] = TABLE_NAMES,
-                            rsd: float = 0.01) -> DataFrame:
+                            lg_k: int = 12) -> DataFrame:
     """Rows, NULLs, approximate distinct counts and ranges of every atomic column."""
-    return profile_many({t: load(spark, data_dir, t) for t in tables}, rsd)
+    return profile_many({t: load(spark, data_dir, t) for t in tables}, lg_k)
