@@ -64,15 +64,22 @@ def empty_tables(spark: SparkSession, database: str,
 
 
 def write_bucketed(df: DataFrame, name: str, buckets: int, column: str,
-                   fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+                   fmt: str = "parquet", options: Mapping[str, str] | None = None,
+                   tasks_per_bucket: int | None = None) -> None:
     """Save a managed table hashed by ``column`` into ``buckets`` buckets.
 
-    Rows are shuffled by the same hash first, so each task writes one file
-    per bucket it holds instead of one file per bucket per input task.
-    Later joins and groupings on ``column`` read the buckets without a shuffle.
+    Rows are first shuffled by the same hash into ``buckets * tasks_per_bucket``
+    partitions. As that count is a multiple of ``buckets``, every task holds
+    rows of exactly one bucket and writes one file, while the write still runs
+    on many tasks (by default as many as the cluster's parallelism). Later
+    joins and groupings on ``column`` read the buckets without a shuffle.
     """
-    (df.repartition(buckets, column).write.format(fmt).options(**(options or {}))
-     .mode("overwrite").bucketBy(buckets, column).saveAsTable(name))
+    if tasks_per_bucket is None:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        tasks_per_bucket = max(1, parallelism // buckets)
+    (df.repartition(buckets * tasks_per_bucket, column).write.format(fmt)
+     .options(**(options or {})).mode("overwrite").bucketBy(buckets, column)
+     .saveAsTable(name))
 
 
 def analyze_table(spark: SparkSession, name: str, columns: Sequence[str]) -> None:
