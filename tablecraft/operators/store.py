@@ -391,9 +391,13 @@ def obsolete_files(spark: SparkSession, name: str, root: str,
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.parquet").load(folders)
               .select("path", F.col("length").alias("bytes")))
-    with_folder = listed.join(
+    # Each data file sits somewhere below its version folder (data-<stamp>-<id>),
+    # so the folder is cut from the path and matched by equality.
+    in_folder = listed.withColumn(
+        "folder", F.regexp_extract("path", r"^(.*/data-[0-9T]+-[0-9a-f]+)/", 1))
+    with_folder = in_folder.join(
         superseded.withColumn("folder", F.regexp_replace("folder", "/+$", "")),
-        F.col("path").startswith(F.concat(F.col("folder"), F.lit("/"))), "inner")
+        on="folder", how="inner")
     report = with_folder.select("path", "bytes", "superseded_at", "folder")
     if delete:
         # The listing is materialised first: the files are about to go.
