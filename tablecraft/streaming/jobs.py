@@ -97,6 +97,19 @@ def publish_to_parquet(spark: SparkSession, result: DataFrame, folder: str,
     return _start(spark, _trigger(writer, processing_time, available_now), state_partitions)
 
 
+def append_to_parquet(result: DataFrame, folder: str, checkpoint: str,
+                      processing_time: str | None = None,
+                      available_now: bool = False) -> StreamingQuery:
+    """Append each finished row to Parquet files (append mode, exactly once).
+
+    For watermarked aggregates: a window is written once, when the watermark
+    passes its end, and its state is then dropped.
+    """
+    writer = (result.writeStream.outputMode("append").format("parquet")
+              .option("path", folder).option("checkpointLocation", checkpoint))
+    return _trigger(writer, processing_time, available_now).start()
+
+
 def hourly_counts(events: DataFrame, key: str = "action", time_col: str = "time",
                   size: str = "1 hour") -> DataFrame:
     """Running counts per key and event-time hour; state is kept for all time.

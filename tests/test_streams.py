@@ -112,3 +112,23 @@ def test_top_tags_stream_equals_batch(spark):
     want = sorted(rows_of(tag_counts(decode_posts(msgs)).collect()), key=repr)
     assert stream_rows(spark, table) == want
     assert dict(want) == {"spark": 3, "data": 1}
+
+
+def test_watermark_bounds_state_and_drops_late_rows(spark):
+    from tablecraft.streaming.jobs import append_to_parquet, hourly_counts_with_watermark
+    folder = work_dir(spark, "actions").removeprefix("file:")
+    out = work_dir(spark, "hourly_append")
+    checkpoint = work_dir(spark, "ckpt")
+    write_files(folder, [0, 1, 2])
+    events = streams.action_events(spark, folder)
+    q = append_to_parquet(hourly_counts_with_watermark(events, "1 hour"), out, checkpoint)
+    q.processAllAvailable()
+    write_files(folder, [3])
+    q.processAllAvailable()
+    q.stop()
+    written = sorted(rows_of(spark.read.parquet(out).collect()), key=repr)
+    # The 12:10 event moves the watermark to 11:10: the 10:00 windows are final
+    # and written once; the later 10:15 event for them is dropped, not counted.
+    ten = [r for r in written if r[1].startswith("2024-07-26T10")]
+    assert sorted((r[0], r[3]) for r in ten) == [("Close", 1), ("Open", 1)]
+    assert all(not r[1].startswith("2024-07-26T12") for r in written)
