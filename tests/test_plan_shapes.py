@@ -52,3 +52,11 @@ def test_credits_are_counted_before_the_join(spark, sf001):
     plan = plan_of(people.credits_per_person(spark, sf001))
     join_at = plan.find("Join")
     assert join_at >= 0 and "HashAggregate" in plan[join_at:]
+
+
+def test_small_change_set_is_broadcast_not_shuffled(spark, sf001):
+    from tablecraft.operators.store import merge_frames
+    target = load(spark, sf001, "device_actions")
+    changes = staged_changes(target, dt.date(2018, 6, 1), 485)
+    plan = plan_of(merge_frames(target, changes, "deviceId", ["action"]))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
