@@ -14,7 +14,8 @@ from tablecraft.operators.windows import window_counts
 from tablecraft.plans import streams
 from tablecraft.session import unique_name, work_dir
 from tablecraft.sources.files import read_json_typed
-from tablecraft.streaming.jobs import read_latest_result, tag_counts
+from tablecraft.streaming.jobs import (append_to_parquet, hourly_counts_with_watermark,
+                                       read_latest_result, tag_counts)
 from tablecraft.tables import ACTIONS_SCHEMA
 
 # Made-up action events: one exactly on the hour, a NULL action, a NULL time,
@@ -115,7 +116,6 @@ def test_top_tags_stream_equals_batch(spark):
 
 
 def test_watermark_bounds_state_and_drops_late_rows(spark):
-    from tablecraft.streaming.jobs import append_to_parquet, hourly_counts_with_watermark
     folder = work_dir(spark, "actions").removeprefix("file:")
     out = work_dir(spark, "hourly_append")
     checkpoint = work_dir(spark, "ckpt")
