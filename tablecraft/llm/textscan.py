@@ -17,10 +17,6 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
-# The characters that part words: space, tab, line feed, vertical tab, form feed, return.
-SPACE = np.zeros(256, bool)
-SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -75,18 +71,18 @@ class Words(NamedTuple):
 
 
 def find_words(texts: Texts) -> Words:
-    """Runs of characters other than white space, never across texts."""
-    inside = np.empty(len(texts.data) + 2, bool)
-    inside[0] = inside[-1] = False
-    np.logical_not(SPACE[texts.data], out=inside[1:-1])
-    change = inside[1:] != inside[:-1]
-    starts, ends = np.flatnonzero(change & inside[1:]), np.flatnonzero(change & inside[:-1])
+    """Runs of characters other than white space, never across texts.
+
+    White space is a space, tab, line feed, vertical tab, form feed or return.
+    """
+    data, size = texts.data, len(texts.data)
+    inside = np.zeros(size + 2, bool)
+    np.logical_and(data != 0x20, data - np.uint8(9) > 4, out=inside[1:-1])
+    begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     # A text that begins in the middle of a run cuts the run in two.
-    cuts = np.unique(texts.offsets[1:-1])
-    cuts = cuts[(cuts > 0) & (cuts < len(texts.data))]
-    cuts = cuts[inside[cuts] & inside[cuts + 1]]
-    if len(cuts):
-        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+    cuts = texts.offsets[1:-1]
+    begins[cuts], stops[cuts] = inside[cuts + 1], inside[cuts]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
@@ -113,9 +109,22 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
                + (ends - starts).astype(np.uint64))
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours begins."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values (``np.unique`` is many times slower on hashes)."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def word_hashes(texts: Texts, words: Words) -> np.ndarray:
     """A 64-bit hash of every word, the same for A-Z and a-z."""
-    return span_hashes(LOWER_VALUES[texts.data], words.starts, words.ends)
+    return span_hashes(np.take(LOWER_VALUES, texts.data), words.starts, words.ends)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int
