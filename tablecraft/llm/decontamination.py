@@ -17,6 +17,7 @@ from tablecraft.tables import load
 
 WINDOW_WORDS = 10
 # Letters, digits and everything beyond ASCII; capitals are lowered word by word.
+END = ""
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -43,8 +44,14 @@ def passages(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings (``term_id``, ``doc_id``, ``pos``) of the given terms in all texts."""
-    found = (docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("pos", "word"))
+    """Postings (``term_id``, ``doc_id``, ``pos``) of the given terms in all texts.
+
+    Behind each text's last word stands the term ``END``, so its place is the
+    text's number of words.
+    """
+    words = F.concat(F.coalesce(words_of(F.col("text")), F.array().cast("array<string>")),
+                     F.array(F.lit(END)))
+    found = (docs.select("doc_id", F.posexplode(words).alias("pos", "word"))
              .select("doc_id", "pos", lowered(F.col("word")).alias("term")))
     return stored(found.join(terms, "term").select("term_id", "doc_id", "pos"), "postings")
 
@@ -94,36 +101,39 @@ def find_passages(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame,
-                   window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+                   window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Hit words and items of the documents that hold a benchmark passage.
 
-    Returns (``doc_id``, ``n_hit``) and (``doc_id``, ``item_id``). A NULL or blank
+    Returns (``doc_id``, ``n_hit``), (``doc_id``, ``item_id``) and, for every row of
+    ``docs``, (``doc_id``, ``n_words``). A NULL or blank
     text or item has no words and is never hit. Rows that repeat a ``doc_id`` are
     read as one document whose words stand at several places at once.
     """
     found = stored(passages(benchmark, window), "passages")
-    terms = stored(found.select(F.explode("terms").alias("term")).distinct()
+    end = docs.sparkSession.createDataFrame([(END,)], "term STRING")
+    terms = stored(found.select(F.explode("terms").alias("term")).union(end).distinct()
                    .withColumn("term_id", F.xxhash64("term")), "vocabulary")
     phrase = F.sha2(F.concat_ws(" ", "terms"), 256).alias("phrase")
     phrases = found.select(phrase, F.transform("terms", lambda t: F.xxhash64(t))
                            .alias("term_ids")).dropDuplicates(["phrase"])
-    hits = stored(find_passages(build_index(docs, terms), phrases), "matches")
+    index = build_index(docs, terms)
+    hits = stored(find_passages(index, phrases), "matches")
+    n_words = (index.where(F.col("term_id") == F.xxhash64(F.lit(END)))
+               .select("doc_id", F.col("pos").cast("bigint").alias("n_words")))
     n_hit = (hits.select("doc_id", F.explode(F.sequence(
         "start", F.col("start") + F.col("length") - 1)).alias("pos")).distinct()
         .groupBy("doc_id").agg(F.count("*").alias("n_hit")))
     items = hits.join(found.select(phrase, "item_id"), "phrase").select("doc_id", "item_id")
-    return n_hit, items.distinct()
+    return n_hit, items.distinct(), n_words
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame,
                          window: int = WINDOW_WORDS) -> DataFrame:
     """One row per document: its words, how many are hit, and by which items."""
-    n_hit, items = benchmark_hits(docs, benchmark, window)
+    n_hit, items, words = benchmark_hits(docs, benchmark, window)
     named = items.groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
         F.array_join(F.array_sort(F.collect_list(F.col("item_id").cast("string"))), ",").alias("ids"))
-    words = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                        .cast("bigint").alias("n_words"))
     zero = F.lit(0).cast("bigint")
     return (words.join(n_hit.join(named, "doc_id"), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", zero).alias("n_hit"),
@@ -135,7 +145,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame,
 def without_benchmark(docs: DataFrame, benchmark: DataFrame,
                       window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    n_hit, _ = benchmark_hits(docs, benchmark, window)
+    n_hit, _, _ = benchmark_hits(docs, benchmark, window)
     hit = n_hit.select(F.col("doc_id").alias("_id"))
     return docs.join(hit, docs["doc_id"] == F.col("_id"), "left_anti").select(*columns_of(docs))
 

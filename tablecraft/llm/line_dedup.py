@@ -22,10 +22,9 @@ SKETCH_BITS = 12
 
 
 def line_key(line: Column) -> Column:
-    """Names a line, whatever white space surrounds it; NULL for a blank one."""
-    bare = F.btrim(line, F.lit(" \t\x0b\f\r"))
-    return F.when(F.length(bare) > 0, F.struct(F.xxhash64(bare).alias("a"),
-                                               F.crc32(bare.cast("binary")).alias("b")))
+    """Names a line by 96 bits, whatever spaces surround it."""
+    bare = F.trim(line)
+    return F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -55,8 +54,9 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     """
     lines = F.split("text", "\n")
     every = (docs.select("doc_id", F.col(site_col).alias("site"), F.explode(lines).alias("line"))
+             .where("trim(line) != ''")
              .select("doc_id", "site", line_key(F.col("line")).alias("key"),
-                     F.length("line").alias("chars")).where("key is not null"))
+                     F.length("line").alias("chars")))
     # A line on so many sites occurs at least as often; most lines end here.
     often = stored(every.groupBy("key").agg(F.count("*").alias("n"))
                    .where(F.col("n") >= min_sites).select("key"), "often")
@@ -65,8 +65,8 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     cuts = (repeated.join(small_side(spread, spread.count()), "key")
             .where("doc_id != first_doc").groupBy(F.col("doc_id").alias("_id"))
             .agg(F.collect_set("key").alias("_keys"), F.sum("chars").alias("_chars")))
-    kept = F.array_join(F.filter(lines, lambda line: F.coalesce(
-        ~F.array_contains("_keys", line_key(line)), F.lit(True))), "\n")
+    kept = F.array_join(F.filter(lines, lambda line: ~F.array_contains(
+        "_keys", line_key(line))), "\n")
     text = F.when(F.col("_chars") <= most_share * F.length("text"), kept).otherwise(docs["text"])
     joined = docs.join(cuts, docs["doc_id"] == F.col("_id"), "left")
     return joined.select(*[text.alias(name) if name == "text" else column

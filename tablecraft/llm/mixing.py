@@ -8,21 +8,30 @@ own size repeats it in whole epochs first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.common import columns_of, stored
+from tablecraft.llm.textscan import find_words, text_blocks
 from tablecraft.tables import load
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_EPOCHS = 2
-WORD = r"[^\x20\x09-\x0D]+"
 
 
-def word_count(text: Column) -> Column:
-    """Runs of characters other than white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``text`` replaced by its number of words; the other columns pass through."""
+    for batch in batches:
+        texts = batch.select(["doc_id", "text"])
+        sizes = [np.diff(find_words(block).first) for block in text_blocks(iter([texts]))]
+        sizes = np.concatenate(sizes).astype(np.int64) if sizes else np.zeros(0, np.int64)
+        rest = batch.drop_columns(["text"])
+        yield rest.append_column("size", pa.array(sizes))
 
 
 def sum_before(df: DataFrame, groups: list[str], order: list[str], value: str) -> DataFrame:
@@ -85,10 +94,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     give the same mix. Other columns are ignored.
     """
     missing = F.col("source").isNull()
+    id_type = dict(docs.dtypes)["doc_id"]
     sized = stored(docs.select(
         F.col("doc_id"), F.coalesce("source", F.lit("")).alias("source"), missing.alias("missing"),
-        word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("key")), "sized")
+        F.xxhash64(F.lit(seed), "doc_id").alias("key"), "text").mapInArrow(
+            count_words, f"doc_id {id_type}, source STRING, missing BOOLEAN, key BIGINT, "
+                         "size BIGINT"), "sized")
     sizes = sized.groupBy("source", "missing").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_epochs)
     placed = sum_before(sized, ["source", "missing"], ["key", "doc_id", "size"], "size")
