@@ -18,7 +18,8 @@ from tablecraft.llm.common import stored
 from tablecraft.tables import load
 
 BLOCK_BYTES = 4096
-WHITE_SPACE = " \t\n\x0b\f\r"
+# White space other than blanks and line feeds.
+RARE_SPACE = "\t\x0b\f\r"
 
 
 def short_hash(block: Column) -> Column:
@@ -27,8 +28,12 @@ def short_hash(block: Column) -> Column:
 
 def without_space(text: Column) -> Column:
     """The text without white space; empty for NULL."""
-    return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), WHITE_SPACE,
-                  F.coalesce(text, F.lit("")))
+    text = F.coalesce(text, F.lit(""))
+    # Splitting at one fixed character is the quickest way; few texts need more than two.
+    dense = F.array_join(F.split(F.array_join(F.split(text, " "), ""), "\n"), "")
+    others = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), RARE_SPACE, dense)
+    return F.when(reduce(Column.__or__, (text.contains(c) for c in RARE_SPACE)),
+                  others).otherwise(dense)
 
 
 def blocks_of(text: Column, size: int) -> Column:
