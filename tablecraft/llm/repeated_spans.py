@@ -191,7 +191,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES,
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    bits = max(4, (size >> 23).bit_length())
+    bits = min(max(4, (size >> 20).bit_length()), 30)
     counts = stored(
         texts.mapInArrow(lambda b: count_keys((regions(t, window, gram)[0] for t in text_blocks(b)),
                                               bits, 64), COUNT_SCHEMA)
