@@ -31,7 +31,7 @@ from tablecraft.tables import load
 FREQUENT = 1 << 16
 PAIRS = 1 << 22
 # Tokens on which the mixture weights are learned, at most about.
-TUNING_TOKENS = 2_000_000
+TUNING_TOKENS = 500_000
 FLUSH = 1 << 21
 
 U64 = np.uint64
