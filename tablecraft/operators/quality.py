@@ -52,10 +52,8 @@ def fill_nulls(df: DataFrame, value: object = "999", subset: Sequence[str] | Non
     Text fills text columns only, numbers fill numeric columns only, as Spark's
     ``na.fill`` does. ``per_column`` overrides the value column by column.
     """
-    out = df.na.fill(value, subset=list(subset) if subset else None)
-    if per_column:
-        out = out.na.fill(dict(per_column))
-    return out
+    own = df.na.fill(dict(per_column)) if per_column else df
+    return own.na.fill(value, subset=list(subset) if subset else None)
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StringType, StructType
 
+from tablecraft.functions.json import one_object
+
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -106,10 +108,14 @@ def parse_json_lines(spark: SparkSession, path: str, schema: StructType | str) -
     Blank lines are skipped as the JSON reader does.
     """
     full = with_corrupt_column(schema)
-    parsed = F.from_json(F.col("value"), full,
+    whole = one_object(F.col("value"))
+    parsed = F.from_json(whole, full,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     return (spark.read.text(path).where(F.trim("value") != "")
-            .select(parsed.alias("r")).select("r.*"))
+            .select("value", whole.isNull().alias("broken"), parsed.alias("r"))
+            .select("r.*", "value", "broken")
+            .withColumn(CORRUPT_COLUMN, F.when(F.col("broken"), F.col("value"))
+                        .otherwise(F.col(CORRUPT_COLUMN))).drop("value", "broken"))
 
 
 def read_drop_malformed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -138,3 +138,23 @@ def test_upper_udf_agrees_with_builtin(spark):
     df = one_col(spark, ["straße ábc", None, "ok 1"], "t STRING")
     got = df.select(upper_udf("t").alias("u"), F.upper("t").alias("b")).collect()
     assert [r.u for r in got] == [r.b for r in got]
+
+
+def test_text_behind_a_json_object_makes_the_line_broken(spark):
+    from tablecraft.functions.json import one_object
+    lines = ['{"id":"a"}', '{"id":"b"}{"id":"c"}', '{"id":"a"} xyz', '[{"id":"a"}]', '{"id"', '3',
+             ' {"id":"a, b"} ', '{"id":"a"},{"id":"b"}']
+    df = spark.createDataFrame([(x,) for x in lines], "t STRING")
+    assert [r[0] for r in df.select(one_object(F.col("t"))).collect()] == [
+        lines[0], None, None, None, None, None, lines[6], None]
+
+
+def test_single_faults(spark):
+    from tablecraft.functions.dates import millis_to_timestamp
+    from tablecraft.operators.quality import fill_nulls
+    df = spark.createDataFrame([(None, None)], "a STRING, b STRING")
+    assert tuple(fill_nulls(df, "x", per_column={"b": "own"}).first()) == ("x", "own")
+    flat = spark.range(0, 1000, 1, 4).select(F.lit(0.1).alias("x"), F.rand(1).alias("y"))
+    assert flat.agg(safe_corr("x", "y")).first()[0] is None
+    huge = spark.createDataFrame([(9_000_000_000_000_000_000,)], "ms BIGINT")
+    assert huge.select(millis_to_timestamp("ms")).first()[0] is None
