@@ -87,13 +87,13 @@ def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> tuple[np.ndarray, np.ndarray]:
     """Stems that mark toxic texts, sorted, and their log odds.
 
-    A stem needs more toxic texts than clean ones by six, which keeps chance finds
+    A stem needs more toxic texts than clean ones by over three, which keeps chance finds
     out. At most ``size`` stems are kept, those in most toxic texts first.
     """
     rows = (labelled.select("doc_id", "text", "toxic")
             .mapInArrow(count_stems, "stem BIGINT, toxic BIGINT, clean BIGINT")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic > clean + 6").orderBy(F.desc("toxic"), "stem").limit(size).collect())
+            .where("toxic > clean + 3").orderBy(F.desc("toxic"), "stem").limit(size).collect())
     codes = np.array([r[0] for r in rows], np.int64).view(U64)
     odds = np.array([np.log((r[1] + 0.5) / (r[2] + 0.5)) for r in rows])
     order = np.argsort(codes)
