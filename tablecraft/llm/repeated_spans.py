@@ -1,18 +1,20 @@
 """Removal of passages that an earlier document already has, by merged suffix orders.
 
 Any two equal windows of bytes have the same lowest rolling hash inside them, so
-windows are dealt to shards by that hash, in regions of neighbours that share it;
-regions whose hash occurs once in the corpus cannot repeat and stay out. A shard
-cuts its distinct regions into parts and sorts each part's suffixes into a
-Burrows-Wheeler transform. The transforms are merged by refining their
-interleave: each round reads the transforms in the order so far and sorts by one
-more byte, which also tells how long neighbours agree. After as many rounds as a
-window has bytes, equal windows stand together, and no suffix was sorted twice.
+windows are compared in regions of neighbours that share it. Regions whose hash
+occurs once in the corpus cannot repeat and stay out; equal regions are reduced
+to one with the smallest ``doc_id`` that has it, from which all others lose it
+whole. What is left are different regions with a common hash. Shards of those are
+cut into parts, and each part's suffixes are sorted into a Burrows-Wheeler
+transform whose symbols are up to eight bytes, so that a window is a few symbols.
+The transforms are merged by refining their interleave: each round reads the
+transforms in the order so far and sorts by one more symbol. After as many rounds
+as a window has symbols, equal windows stand together as intervals, and no suffix
+was sorted twice.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,19 +25,21 @@ from pyspark.sql import functions as F
 from tablecraft.llm.common import stored
 from tablecraft.llm.lm_scoring import (COUNT_SCHEMA, TOTAL_SCHEMA, count_keys, gathered,
                                        total_counts)
-from tablecraft.llm.textscan import (BYTE_VALUES, _INVERSE, _ODD, Texts, mix, powers, run_starts,
-                                     text_blocks)
+from tablecraft.llm.textscan import (BYTE_VALUES, _INVERSE, _ODD, Texts, mix, powers, text_blocks)
 from tablecraft.tables import load
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 20
-# Recurring hashes sent to the tasks at once; beyond it the texts are read again.
-HASHES_AT_ONCE = 8_000_000
-PART_BYTES = 1 << 18
+# Recurring hashes that are sent to every task (64 MB); more of them are joined by a shuffle.
+HASHES_SENT = 8_000_000
+BLOCK = 1 << 18
+PART_BYTES = 1 << 16
 
 U64 = np.uint64
-REGION_SCHEMA = "shard INT, doc_id BIGINT, start BIGINT, region BINARY"
-SPAN_SCHEMA = "doc_id BIGINT, start BIGINT, stop BIGINT"
+NEVER = np.iinfo(np.int64).max
+REGION_SCHEMA = "key BIGINT, doc_id BIGINT, start BIGINT, region BINARY"
+SPANS = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
+OWNER_SCHEMA = f"key BIGINT, name BIGINT, owner BIGINT, spans {SPANS}"
 
 
 def regions(texts: Texts, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,47 +66,81 @@ def regions(texts: Texts, window: int, gram: int) -> tuple[np.ndarray, np.ndarra
     return low[at[begins]], at[begins], np.diff(np.append(begins, len(at)))
 
 
-def recurring_regions(batches: Iterator[pa.RecordBatch], known: np.ndarray, window: int,
-                      gram: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of every region whose hash is in ``known``."""
-    for texts in text_blocks(batches):
+def cut_regions(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, window: int,
+                gram: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of every region, or of those whose hash is in ``known``, which is sorted
+    and ends with the largest number."""
+    for texts in text_blocks(batches, BLOCK):
         keys, starts, counts = regions(texts, window, gram)
-        if not len(keys) or not len(known):
-            continue
-        here = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-        keys, starts, counts = keys[here], starts[here], counts[here]
+        if known is not None:
+            here = known[np.searchsorted(known, keys)] == keys
+            keys, starts, counts = keys[here], starts[here], counts[here]
         text = np.searchsorted(texts.offsets, starts, "right") - 1
-        data = texts.data.tobytes()
+        data, stops = texts.data.tobytes(), starts + counts + window - 1
         yield pa.record_batch([
-            pa.array((keys >> U64(64 - bits)).astype(np.int32)), pa.array(texts.ids[text].astype(np.int64)),
+            pa.array(keys.view(np.int64)), pa.array(texts.ids[text].astype(np.int64)),
             pa.array(starts - texts.offsets[text]),
-            pa.array([data[i:i + n + window - 1] for i, n in zip(starts, counts)], pa.binary()),
-        ], names=["shard", "doc_id", "start", "region"])
+            pa.array([data[i:j] for i, j in zip(starts.tolist(), stops.tolist())], pa.binary()),
+        ], names=["key", "doc_id", "start", "region"])
 
 
-def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order (cyclic, by prefix doubling) and Burrows-Wheeler transform of a part."""
-    rank, step, n = text.astype(np.int64), 1, len(text)
+def unpacked_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per hash of packed lists."""
+    for batch in batches:
+        for packed in batch.column("keys"):
+            yield pa.record_batch([pa.array(np.frombuffer(packed.as_buffer(), np.int64))],
+                                  names=["key"])
+
+
+def symbol_layout(window: int) -> tuple[int, int, int]:
+    """Number, distance and width of the symbols that cover a window exactly."""
+    count = next(n for n in range(-(-window // 8), window + 1)
+                 if window - (n - 1) * (window // n) <= 8)
+    return count, window // count, window - (count - 1) * (window // count)
+
+
+def symbols_at(text: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes from each place on, as ranks among all that occur."""
+    padded = np.append(text, np.full(8, 255, np.uint8))
+    value = np.ndarray(len(text), "<u8", padded, strides=(1,)) & U64((1 << 8 * width) - 1)
+    order = np.argsort(value)
+    value = value[order]
+    rank = np.empty(len(text), np.int64)
+    rank[order] = np.cumsum(np.append(0, value[1:] != value[:-1]))
+    return rank
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable sorting order of numbers from 0 to 2**32, by a plain sort of value and place."""
+    bits = U64(len(values).bit_length())
+    both = (values.astype(U64) << bits) | np.arange(len(values), dtype=U64)
+    both.sort()
+    return (both & ((U64(1) << bits) - U64(1))).astype(np.int64)
+
+
+def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the cyclic suffixes by at least ``depth`` symbols (prefix doubling), and
+    the Burrows-Wheeler transform. Suffixes that agree so far may stand in any order."""
+    rank, step = text.astype(np.int64), 1
     while True:
-        key = rank * (n + 512) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        new = np.cumsum(np.append(0, ranked[1:] != ranked[:-1]))
-        rank = np.empty(n, np.int64)
-        rank[order] = new
+        key = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
+        order = np.argsort(key)
+        key = key[order]
+        rank = np.empty(len(text), np.int64)
+        rank[order] = np.cumsum(np.append(0, key[1:] != key[:-1]))
         step *= 2
-        if new[-1] == n - 1 or step >= n:
+        if step >= depth:
             return order, text[order - 1]
 
 
 def merged_groups(parts: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge parts: positions (over all parts) in common order, and each one's group of
-    suffixes that agree in their first ``depth`` bytes."""
-    orders, last = zip(*(transform(p) for p in parts))
+    suffixes that agree in their first ``depth`` symbols."""
+    orders, last = zip(*(transform(p, depth) for p in parts))
     sizes = np.array([len(p) for p in parts])
     offsets = np.append(0, np.cumsum(sizes))
-    symbols = np.concatenate(last)
-    source = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
+    symbols = np.concatenate(last).astype(np.int64)
+    source = np.repeat(np.arange(len(parts)), sizes).astype(np.min_scalar_type(len(parts)))
     group = np.zeros(len(source), np.int64)
 
     def rows(source: np.ndarray) -> np.ndarray:
@@ -113,64 +151,87 @@ def merged_groups(parts: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.n
 
     for _ in range(depth):
         read = symbols[rows(source)]
-        order = np.argsort(read, kind="stable")
+        order = stable_order(read)
         read, group, source = read[order], group[order], source[order]
         group = np.cumsum(np.append(0, (read[1:] != read[:-1]) | (group[1:] != group[:-1])))
     places = np.concatenate([o + start for o, start in zip(orders, offsets)])
     return places[rows(source)], group
 
 
-def repeated_windows(shard: pa.Table, window: int) -> pa.Table:
-    """Spans of windows that a document with a smaller id has too, for one shard."""
-    coded = shard.column("region").combine_chunks().dictionary_encode()
-    which, strings = coded.indices.to_numpy(), [s.as_py() for s in coded.dictionary]
-    docs, starts = shard.column("doc_id").to_numpy(), shard.column("start").to_numpy()
-    first = np.full(len(strings), np.iinfo(np.int64).max)
-    np.minimum.at(first, which, docs)
-
-    # Distinct regions side by side, each closed by a byte that UTF-8 never has.
-    sizes = np.array([len(s) for s in strings]) + 1
+def earliest_owners(strings: list[bytes], owners: np.ndarray, window: int
+                    ) -> tuple[np.ndarray, np.ndarray]:
+    """For each place of the joined strings the smallest owner of a string with the window
+    that starts there, and where each string begins."""
+    count, distance, width = symbol_layout(window)
+    sizes = np.array([len(s) for s in strings])
     begin = np.append(0, np.cumsum(sizes))
-    text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8)
-    cuts = begin[np.unique(np.searchsorted(begin, np.arange(0, len(text), PART_BYTES)))]
-    places, group = merged_groups([text[i:j] for i, j in zip(cuts, np.append(cuts[1:], len(text)))
-                                   if j > i], window)
-    owner = np.repeat(np.arange(len(strings)), sizes)[places]
-    inside = places + window < begin[owner + 1]
-    places, group, owner = places[inside], group[inside], owner[inside]
-    lowest = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(lowest, group, first[owner])
-    earliest = np.full(len(text), np.iinfo(np.int64).max)
-    earliest[places] = lowest[group]
-
-    # Every row's windows next to each other, with a gap after each row.
-    counts = sizes[which] - window + 1
-    row = np.repeat(np.arange(len(which)), counts)
-    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    gone = earliest[begin[which][row] + nth] < docs[row]
-    gone[nth == counts[row] - 1] = False
-    edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
-    i, j = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    return pa.table({"doc_id": docs[row[i]] if len(i) else np.zeros(0, np.int64),
-                     "start": (starts[row[i]] + nth[i]) if len(i) else np.zeros(0, np.int64),
-                     "stop": (starts[row[i]] + nth[i] + (j - i) + window - 1) if len(i)
-                     else np.zeros(0, np.int64)})
+    text = np.frombuffer(b"".join(strings), np.uint8)
+    names = symbols_at(text, width)
+    # A part lists its places so that the next symbol of a window is the next in the list.
+    cuts = np.append(np.arange(0, len(text), PART_BYTES), len(text))
+    places = [i + np.argsort((np.arange(j - i) % distance).astype(np.uint8), kind="stable")
+              for i, j in zip(*edges_between(begin, cuts))]
+    order, group = merged_groups([names[p] for p in places], count)
+    place = np.concatenate(places)[order]
+    string = np.repeat(np.arange(len(strings)), sizes)[place]
+    inside = place + window <= begin[string + 1]
+    place, group, string = place[inside], group[inside], string[inside]
+    lowest = np.full(int(group.max()) + 1, NEVER)
+    np.minimum.at(lowest, group, owners[string])
+    earliest = np.full(len(text), NEVER)
+    earliest[place] = lowest[group]
+    return earliest, begin
+
+
+def edges_between(begin: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of parts that hold whole strings, near the wanted cuts."""
+    edges = begin[np.unique(np.searchsorted(begin, cuts))]
+    return edges[:-1], edges[1:]
+
+
+def owned_spans(shard: pa.Table, window: int) -> pa.Table:
+    """For different regions with their first owners: the spans that a smaller owner has too."""
+    keys, owners = (shard.column(c).to_numpy() for c in ("key", "owner"))
+    _, which, alike = np.unique(keys, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(alike[which] > 1)
+    row, start, stop = (np.zeros(0, np.int64),) * 3
+    if len(several):
+        strings = shard.column("region").take(pa.array(several)).to_pylist()
+        earliest, begin = earliest_owners(strings, owners[several], window)
+        string = np.repeat(np.arange(len(strings)), np.diff(begin))
+        # The last windows of a string would leave it, so that no run crosses strings.
+        edge = np.diff(np.concatenate([[0], earliest < owners[several][string], [0]]))
+        start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        row = string[start]
+        start, stop, row = start - begin[row], stop - begin[row] + window - 1, several[row]
+    offsets = np.searchsorted(row, np.arange(len(keys) + 1)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([pa.array(start), pa.array(stop)], ["start", "stop"])
+    return pa.table({"key": keys, "name": shard.column("name"), "owner": owners,
+                     "spans": pa.ListArray.from_arrays(pa.array(offsets), spans)})
+
+
+def merged_runs(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
+    """The maximal runs that overlapping or touching spans cover."""
+    order = np.argsort(starts)
+    starts, stops = starts[order], np.maximum.accumulate(stops[order])
+    gap = np.flatnonzero(starts[1:] > stops[:-1])
+    return list(zip(starts[np.append(0, gap + 1)].tolist(),
+                    stops[np.append(gap, len(stops) - 1)].tolist()))
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its spans: length, bytes and runs removed, and the rest."""
     for batch in batches:
+        starts, stops = (batch.column(i) for i in (2, 3))
         out = []
-        for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
-            data, runs = (text.as_py() or "").encode(), []
-            for span in sorted((s["start"], s["stop"]) for s in spans.as_py() or ()):
-                if runs and span[0] <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], span[1])
-                else:
-                    runs.append(list(span))
+        for doc_id, text, start, stop in zip(batch.column(0).to_pylist(), batch.column(1),
+                                             starts, stops):
+            data = (text.as_py() or "").encode()
+            runs = (merged_runs(start.values.to_numpy(), stop.values.to_numpy())
+                    if start.is_valid and len(start.values) else [])
             edges = [0, *(x for run in runs for x in run), len(data)]
             kept = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2]))
-            out.append((doc_id.as_py(), len(data), len(data) - len(kept), len(runs), kept))
+            out.append((doc_id, len(data), len(data) - len(kept), len(runs), kept))
         if out:
             columns = list(zip(*out))
             yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:4]),
@@ -178,8 +239,24 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES,
-                   gram: int = GRAM_BYTES) -> DataFrame:
+def recurring_regions(texts: DataFrame, window: int, gram: int, bits: int,
+                      hashes_sent: int) -> DataFrame:
+    """The regions whose hash occurs more than once in all texts."""
+    counts = stored(
+        texts.mapInArrow(lambda b: count_keys(
+            (regions(t, window, gram)[0] for t in text_blocks(b, BLOCK)), bits, 64), COUNT_SCHEMA)
+        .groupBy("shard").applyInArrow(lambda t: total_counts(t, U64, 2), TOTAL_SCHEMA), "hashes")
+    if counts.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0] > hashes_sent:
+        keys = counts.select("keys").mapInArrow(unpacked_keys, "key BIGINT")
+        return (texts.mapInArrow(lambda b: cut_regions(b, None, window, gram), REGION_SCHEMA)
+                .join(keys, "key", "left_semi"))
+    known = np.append(gathered(counts, U64, 2)[0], U64(2**64 - 1))
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    return texts.mapInArrow(lambda b: cut_regions(b, shared.value, window, gram), REGION_SCHEMA)
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = GRAM_BYTES,
+                   hashes_sent: int = HASHES_SENT) -> DataFrame:
     """Each document without the bytes of windows that a smaller ``doc_id`` has too.
 
     Texts are read as UTF-8, NULL as empty; windows overlap, lie within one text
@@ -192,26 +269,23 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES,
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(max(4, (size >> 20).bit_length()), 30)
-    counts = stored(
-        texts.mapInArrow(lambda b: count_keys((regions(t, window, gram)[0] for t in text_blocks(b)),
-                                              bits, 64), COUNT_SCHEMA)
-        .groupBy("shard").applyInArrow(lambda t: total_counts(t, U64, 2), TOTAL_SCHEMA), "hashes")
-    types = counts.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
-    rounds, spans = types // HASHES_AT_ONCE + 1, None
-    for turn in range(rounds):
-        known, _ = gathered(counts.where(F.col("shard") % rounds == turn), U64, 2)
-        shared = texts.sparkSession.sparkContext.broadcast(known)
-        found = stored(
-            texts.mapInArrow(lambda b: recurring_regions(b, shared.value, window, gram, bits),
-                             REGION_SCHEMA)
-            .groupBy("shard").applyInArrow(lambda t: repeated_windows(t, window), SPAN_SCHEMA),
-            "spans")
-        shared.unpersist()
-        spans = found if spans is None else spans.union(found)
-    by_doc = (spans.groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    return (texts.join(by_doc, F.col("doc_id") == F.col("_id"), "left")
-            .select("doc_id", "text", "spans")
+    found = stored(recurring_regions(texts, window, gram, bits, hashes_sent)
+                   .withColumn("name", F.xxhash64("region")), "regions")
+    owners = (found.groupBy("key", "name").agg(F.min("doc_id").alias("owner"),
+                                               F.first("region").alias("region"))
+              .groupBy(F.shiftrightunsigned("key", 64 - bits).alias("shard"))
+              .applyInArrow(lambda t: owned_spans(t, window), OWNER_SCHEMA))
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"),
+                             F.octet_length("region").cast("bigint").alias("stop")))
+    spans = (found.join(owners, ["key", "name"])
+             .select("doc_id", F.col("start").alias("at"),
+                     F.inline(F.when(F.col("doc_id") > F.col("owner"), whole)
+                              .otherwise(F.col("spans"))))
+             .groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_list(F.col("at") + F.col("start")).alias("starts"),
+                  F.collect_list(F.col("at") + F.col("stop")).alias("stops")))
+    return (texts.join(spans, F.col("doc_id") == F.col("_id"), "left")
+            .select("doc_id", "text", "starts", "stops")
             .mapInArrow(cut_spans, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, "
                                    "n_spans BIGINT, kept BINARY"))
 

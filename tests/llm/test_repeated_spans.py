@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import random
 
-
-from tablecraft.llm.repeated_spans import merged_groups, remove_repeats
+from tablecraft.llm.repeated_spans import merged_groups, remove_repeats, symbol_layout
 
 
 def brute_force(rows, window=50):
@@ -35,6 +34,14 @@ def test_equal_to_direct_search(documents):
     rows += [(200, rows[40][1]), (201, rows[40][1] + "!"), (202, rows[41][1][7:])]
     got = {r.doc_id: tuple(r)[1:4] + (bytes(r.kept),) for r in remove_repeats(documents(rows)).collect()}
     assert got == brute_force(rows)
+    joined = remove_repeats(documents(rows), hashes_sent=0).collect()
+    assert {r.doc_id: tuple(r)[1:4] + (bytes(r.kept),) for r in joined} == got
+
+
+def test_symbols_cover_a_window_exactly():
+    for window in range(1, 200):
+        count, distance, width = symbol_layout(window)
+        assert (count - 1) * distance + width == window and (count == 1 or distance <= width <= 8)
 
 
 def test_merge_groups_equal_prefixes():
