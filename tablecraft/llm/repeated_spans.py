@@ -270,14 +270,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = GRAM
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(max(4, (size >> 20).bit_length()), 30)
     found = stored(recurring_regions(texts, window, gram, bits, hashes_sent)
-                   .withColumn("name", F.xxhash64("region")), "regions")
-    owners = (found.groupBy("key", "name").agg(F.min("doc_id").alias("owner"),
-                                               F.first("region").alias("region"))
+                   .select("*", F.xxhash64("region").alias("name"),
+                           F.octet_length("region").alias("size")), "regions")
+    owners = (found.groupBy("key", "name", "region").agg(F.min("doc_id").alias("owner"))
               .groupBy(F.shiftrightunsigned("key", 64 - bits).alias("shard"))
               .applyInArrow(lambda t: owned_spans(t, window), OWNER_SCHEMA))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"),
-                             F.octet_length("region").cast("bigint").alias("stop")))
-    spans = (found.join(owners, ["key", "name"])
+                             F.col("size").cast("bigint").alias("stop")))
+    spans = (found.drop("region").join(owners, ["key", "name"])
              .select("doc_id", F.col("start").alias("at"),
                      F.inline(F.when(F.col("doc_id") > F.col("owner"), whole)
                               .otherwise(F.col("spans"))))
