@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def partition_sizes(df: DataFrame) -> DataFrame:
-    """Rows held by each partition of ``df``: (partition_id, rows).
+def partition_sizes(df: DataFrame, partitions: int) -> DataFrame:
+    """Rows held by each of the ``partitions`` of ``df``: (partition_id, rows).
 
-    Counted where the rows are, one small row per partition; partitions that
-    hold no rows do not appear.
+    Counted where the rows are, one small row per partition; a partition that
+    holds no rows has 0.
     """
-    return (df.select(F.spark_partition_id().alias("partition_id"))
-            .groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows")))
+    counts = (df.select(F.spark_partition_id().alias("partition_id"))
+              .groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows")))
+    ids = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
+    return (ids.join(counts, "partition_id", "left")
+            .select("partition_id", F.coalesce("rows", F.lit(0)).alias("rows")))
 
 
 def repartition_rows(df: DataFrame, n: int) -> DataFrame:

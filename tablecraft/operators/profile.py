@@ -20,6 +20,8 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, ByteType, Dat
                                LongType, MapType, ShortType, StringType, StructType,
                                TimestampNTZType, TimestampType)
 
+from tablecraft.functions.dates import utc_wall_clock
+
 # Fixed widths in bytes that Spark's statistics report for non-text types.
 BYTE_WIDTHS = {
     BooleanType: 1, ByteType: 1, ShortType: 2, IntegerType: 4, LongType: 8,
@@ -41,9 +43,7 @@ def _byte_width(dtype: DataType) -> int | None:
 def _as_text(c: Column, dtype: DataType) -> Column:
     """A value as text; times in UTC so the text does not depend on the session."""
     if isinstance(dtype, TimestampType):
-        return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                                c.cast("timestamp_ntz")),
-                             "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.date_format(utc_wall_clock(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 
 
@@ -53,12 +53,22 @@ def _sketchable(c: Column, dtype: DataType) -> Column:
         return c
     if isinstance(dtype, (ByteType, ShortType)):
         return c.cast("int")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, DateType):
+        return F.unix_date(c)
     return _as_text(c, dtype)
 
 
 def distinct_estimate(c: Column, dtype: DataType, lg_k: int = 12) -> Column:
-    """Approximate count of distinct non-NULL values from a HyperLogLog sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, dtype), lg_k))
+    """Approximate count of distinct non-NULL values from a HyperLogLog sketch.
+
+    Sketches skip empty text, which is a value here and so is counted beside them.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, dtype), lg_k))
+    if isinstance(dtype, StringType):
+        return estimate + F.coalesce(F.bool_or(c == ""), F.lit(False)).cast("bigint")
+    return estimate
 
 
 def profile(df: DataFrame, table_name: str | None = None, lg_k: int = 12,

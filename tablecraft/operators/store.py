@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablecraft.session import shared_dir
+
 HISTORY_SCHEMA = ("table_name STRING, version BIGINT, operation STRING, input_path STRING, "
                   "output_path STRING, rows_written BIGINT, rows_inserted BIGINT, "
                   "rows_updated BIGINT, run_time TIMESTAMP")
@@ -53,6 +55,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever store the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -235,14 +243,9 @@ def save_change_set(spark: SparkSession, df: DataFrame, name: str, root: str) ->
 # Compaction and clustering
 # ---------------------------------------------------------------------------
 
-def _rows_per_partition(df: DataFrame, partition_cols: Sequence[str]) -> list:
-    """Row counts per partition value; one small row per partition folder."""
-    return df.groupBy(*partition_cols).count().collect()
-
-
 def compact(spark: SparkSession, name: str, root: str,
             rows_per_file: int = 1_000_000) -> dict[str, int]:
-    """Rewrite each partition into ceil(rows / rows_per_file) files or fewer.
+    """Rewrite each partition into ceil(rows / rows_per_file) files or fewer, never more than it has.
 
     Rows of a partition are dealt by a hash of the whole row into that many
     slots, and each (partition, slot) goes to exactly one task. A partition
@@ -252,17 +255,15 @@ def compact(spark: SparkSession, name: str, root: str,
     current = table_location(spark, name)
     df = spark.table(name)
     parts = _partition_cols(spark, name)
-    counts = _rows_per_partition(df, parts) if parts else [(df.count(),)]
-    slots = [(*r[:-1], max(1, math.ceil(r[-1] / rows_per_file))) for r in counts]
-    total_slots = sum(s[-1] for s in slots)
+    wanted = F.least(F.ceil(F.col("rows") / rows_per_file), F.col("files")).cast("int")
+    shared_dir(spark)
+    plan = layout_report(df, parts).select(
+        *[F.col(f"`{c}`").alias(f"_p_{c}") for c in parts], wanted.alias("_slots")).checkpoint()
+    total_slots = max(1, plan.agg(F.sum("_slots")).first()[0] or 0)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     if parts:
-        # One row per partition folder, a size known from the count just taken.
-        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        plan = spark.createDataFrame(
-            slots, ", ".join([f"`_p_{c}` {types[c]}" for c in parts] + ["_slots INT"]))
         cond = [df[c].eqNullSafe(plan[f"_p_{c}"]) for c in parts]
-        with_slots = df.join(F.broadcast(plan), cond, "inner").drop(
+        with_slots = df.join(plan, cond, "inner").drop(
             *[f"_p_{c}" for c in parts])
     else:
         with_slots = df.withColumn("_slots", F.lit(total_slots))
@@ -384,7 +385,8 @@ def obsolete_files(spark: SparkSession, name: str, root: str,
                           F.col("run_time").alias("superseded_at"))
                   .where(F.col("folder") != F.lit(live))
                   .where(F.col("superseded_at") <= F.lit(cutoff)))
-    folders = [r["folder"] for r in superseded.select("folder").distinct().collect()]
+    folders = [r["folder"] for r in superseded.select("folder").distinct().collect()
+               if path_exists(spark, r["folder"])]
     schema = "path STRING, bytes BIGINT, superseded_at TIMESTAMP, deleted BOOLEAN"
     if not folders:
         return spark.createDataFrame([], schema)

@@ -44,5 +44,5 @@ def labelled_report(spark, counts: DataFrame, key: str, view: str) -> DataFrame:
 
 
 # The SQL form of :func:`tablecraft.functions.dates.window_label`.
-LABEL_SQL = ("date_format(convert_timezone(current_timezone(), 'UTC', "
-             "CAST(window_end AS TIMESTAMP_NTZ)), 'MMM-dd HH:mm')")
+LABEL_SQL = ("date_format(timestampadd(MICROSECOND, unix_micros(window_end), "
+             "TIMESTAMP_NTZ '1970-01-01 00:00:00'), 'MMM-dd HH:mm')")

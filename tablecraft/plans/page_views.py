@@ -44,12 +44,13 @@ SELECT site, CAST(sum(requests) AS BIGINT) AS sum_requests FROM page_views GROUP
 
 def page_views_repartitioned(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Rows per partition after spreading page views over ``n`` partitions."""
-    return partition_sizes(repartition_rows(load(spark, data_dir, "page_views"), n))
+    return partition_sizes(repartition_rows(load(spark, data_dir, "page_views"), n), n)
 
 
 def page_views_coalesced(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Rows per partition after merging page views into at most ``n`` partitions."""
-    return partition_sizes(coalesce_partitions(load(spark, data_dir, "page_views"), n))
+    merged = coalesce_partitions(load(spark, data_dir, "page_views"), n)
+    return partition_sizes(merged, merged.rdd.getNumPartitions())
 
 
 def partition_count_sweep(spark: SparkSession, data_dir: str,

@@ -133,9 +133,22 @@ def test_history_and_obsolete_files(spark, sf001):
     gone = store.obsolete_files(spark, "retail_h", root, retention_hours=168, now=later,
                                 delete=True).collect()
     assert all(r.deleted for r in gone)
+    again = store.obsolete_files(spark, "retail_h", root, retention_hours=168, now=later)
+    assert not {r.path for r in again.collect()} & {r.path for r in gone}
     assert spark.table("retail_h").count() == load(spark, sf001, "retail_lines").count()
 
 
+def test_compaction_adds_no_files(spark, sf001):
+    root = work_dir(spark, "retail")
+    retail.store_retail(spark, load(spark, sf001, "retail_lines").coalesce(1), root, "retail_one")
+    files = lambda: {r.Country: r.files for r in store.layout_report(
+        spark.table("retail_one"), ["Country"]).collect()}
+    before = files()
+    store.compact(spark, "retail_one", root, rows_per_file=5)
+    after = files()
+    assert after.keys() == before.keys() and all(after[c] <= before[c] for c in before)
+
+
 def test_table_history_job(spark, sf001):
     rows = retail.table_history(spark, sf001).collect()
     total = load(spark, sf001, "retail_lines").count()
