@@ -2,9 +2,9 @@
 
 Any two equal windows of bytes have the same lowest rolling hash inside them, so
 windows are compared in regions of neighbours that share it. Regions whose hash
-occurs once in the corpus cannot repeat and stay out; equal regions are reduced
-to one with the smallest ``doc_id`` that has it, from which all others lose it
-whole. What is left are different regions with a common hash. Shards of those are
+occurs once in the corpus cannot repeat and stay out. Where all regions of a hash
+are equal, all documents but the first lose them whole, and no text is moved for
+them. What is left are different regions with a common hash. Shards of those are
 cut into parts, and each part's suffixes are sorted into a Burrows-Wheeler
 transform whose symbols are up to eight bytes, so that a window is a few symbols.
 The transforms are merged by refining their interleave: each round reads the
@@ -16,40 +16,57 @@ was sorted twice.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import stored
-from tablecraft.llm.lm_scoring import (COUNT_SCHEMA, TOTAL_SCHEMA, count_keys, gathered,
-                                       total_counts)
-from tablecraft.llm.textscan import (BYTE_VALUES, _INVERSE, _ODD, Texts, mix, powers, text_blocks)
+from tablecraft.llm.common import small_side, stored
+from tablecraft.llm.lm_scoring import joined, places
+from tablecraft.llm.textscan import (BYTE_VALUES, _INVERSE, _ODD, Texts, distinct, mix, powers,
+                                     run_starts, text_blocks)
 from tablecraft.tables import load
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 20
-# Recurring hashes that are sent to every task (64 MB); more of them are joined by a shuffle.
+# Recurring hashes that are sent to every task (136 MB with their first documents); more of them
+# are joined by a shuffle.
 HASHES_SENT = 8_000_000
+# Removed runs that are sent to every task (64 MB); more of them are joined by a shuffle.
+RUNS_SENT = 4_000_000
+KEYS_HELD = 1 << 22
 BLOCK = 1 << 18
 PART_BYTES = 1 << 16
 
 U64 = np.uint64
 NEVER = np.iinfo(np.int64).max
-REGION_SCHEMA = "key BIGINT, doc_id BIGINT, start BIGINT, region BINARY"
+REGION_COLUMNS = ["key", "name", "doc_id", "start", "stop", "region"]
+REGION_SCHEMA = "key BIGINT, name BIGINT, doc_id BIGINT, start BIGINT, stop BIGINT, region BINARY"
+NAMED_SCHEMA = "key BIGINT, name BIGINT, doc_id BIGINT"
 SPANS = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 OWNER_SCHEMA = f"key BIGINT, name BIGINT, owner BIGINT, spans {SPANS}"
 
 
-def regions(texts: Texts, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first window and number of windows of each region of a block of texts."""
+class Regions(NamedTuple):
+    """Runs of neighbouring windows with one lowest hash: hash of that, of all bytes, place."""
+
+    keys: np.ndarray
+    names: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+def regions(texts: Texts, window: int, gram: int, bits: int) -> Regions:
+    """The regions of a block of texts. Keys have 32 bits after the ``bits`` of their shard."""
     data = texts.data
     if len(data) < window:
-        return np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return Regions(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64)))
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(np.take(BYTE_VALUES, data) * powers(_ODD, len(data)), out=sums[1:])
-    low = mix((sums[gram:] - sums[:-gram]) * powers(_INVERSE, len(data))[:len(sums) - gram])
+    inverse = powers(_INVERSE, len(data))
+    low = mix((sums[gram:] - sums[:-gram]) * inverse[:len(sums) - gram])
     reach, have = window - gram + 1, 1
     while have < reach:
         step = min(have, reach - have)
@@ -63,35 +80,107 @@ def regions(texts: Texts, window: int, gram: int) -> tuple[np.ndarray, np.ndarra
     new = np.ones(len(at), bool)
     new[1:] = (low[at[1:]] != low[at[:-1]]) | (np.diff(at) != 1)
     begins = np.flatnonzero(new)
-    return low[at[begins]], at[begins], np.diff(np.append(begins, len(at)))
+    starts = at[begins]
+    stops = starts + np.diff(np.append(begins, len(at))) + window - 1
+    names = mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(U64))
+    # The lowest of many hashes is small: its first bits are mixed anew to fill all shards.
+    keys = mix(low[starts]) >> U64(32 - bits)
+    return Regions(keys.view(np.int64), names.view(np.int64), starts, stops)
+
+
+def split_keys(batches: Iterator[pa.RecordBatch], window: int, gram: int, bits: int
+               ) -> Iterator[pa.RecordBatch]:
+    """By shard, the last 32 bits of the keys that a task's texts have once, and more often."""
+    held: list[np.ndarray] = []
+
+    def flushed() -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held))
+        begins = run_starts(keys)
+        several = np.diff(np.append(begins, len(keys))) > 1
+        keys = keys[begins]
+        shards = np.arange((1 << bits) + 1, dtype=np.int64) << 32
+        lists = []
+        for part in (keys[~several], keys[several]):
+            cuts, low = np.searchsorted(part, shards), part.astype(np.uint32)
+            lists.append([low[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])])
+        filled = [i for i, (x, y) in enumerate(zip(*lists)) if x or y]
+        return pa.record_batch([pa.array(filled, pa.int32()),
+                                *(pa.array([x[i] for i in filled], pa.binary()) for x in lists)],
+                               names=["shard", "once", "several"])
 
-
-def cut_regions(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, window: int,
-                gram: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of every region, or of those whose hash is in ``known``, which is sorted
-    and ends with the largest number."""
     for texts in text_blocks(batches, BLOCK):
-        keys, starts, counts = regions(texts, window, gram)
-        if known is not None:
-            here = known[np.searchsorted(known, keys)] == keys
-            keys, starts, counts = keys[here], starts[here], counts[here]
-        text = np.searchsorted(texts.offsets, starts, "right") - 1
-        data, stops = texts.data.tobytes(), starts + counts + window - 1
-        yield pa.record_batch([
-            pa.array(keys.view(np.int64)), pa.array(texts.ids[text].astype(np.int64)),
-            pa.array(starts - texts.offsets[text]),
-            pa.array([data[i:j] for i, j in zip(starts.tolist(), stops.tolist())], pa.binary()),
-        ], names=["key", "doc_id", "start", "region"])
+        held.append(regions(texts, window, gram, bits).keys)
+        if sum(map(len, held)) >= KEYS_HELD:
+            yield flushed()
+            held.clear()
+    if held:
+        yield flushed()
+
+
+def recurring_keys(shard: pa.Table) -> pa.Table:
+    """The keys of one shard that occur more than once in the corpus."""
+    once, several = (joined(shard.column(c), np.uint32) for c in ("once", "several"))
+    keys = np.sort(np.concatenate([once, several, several]))
+    keys = distinct(keys[1:][keys[1:] == keys[:-1]]) if len(keys) else keys
+    number = shard.column("shard")[0].as_py()
+    return pa.table({"keys": pa.array([((number << 32) | keys.astype(np.int64)).tobytes()],
+                                      pa.binary()), "size": [len(keys)]})
 
 
 def unpacked_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per hash of packed lists."""
+    """One row per key of packed lists."""
     for batch in batches:
         for packed in batch.column("keys"):
             yield pa.record_batch([pa.array(np.frombuffer(packed.as_buffer(), np.int64))],
                                   names=["key"])
 
 
+def named_regions(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, window: int,
+                  gram: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Key, name and document of every region, or of those whose key is in ``known``."""
+    for texts in text_blocks(batches, BLOCK):
+        keys, names, starts, _ = regions(texts, window, gram, bits)
+        ids = texts.ids[np.searchsorted(texts.offsets, starts, "right") - 1].astype(np.int64)
+        here = slice(None) if known is None else places(keys, known)[1]
+        yield pa.record_batch([pa.array(c[here]) for c in (keys, names, ids)],
+                              names=["key", "name", "doc_id"])
+
+
+def cut_regions(batches: Iterator[pa.RecordBatch], firsts: tuple[np.ndarray, ...] | None,
+                window: int, gram: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of every region, or of those that differ under their key in ``firsts``.
+
+    ``firsts`` has sorted keys, each one's first document, and whether its regions
+    differ. Where they do not, all documents but the first lose them: such regions
+    come joined into runs, without key and bytes.
+    """
+    for texts in text_blocks(batches, BLOCK):
+        keys, names, starts, stops = regions(texts, window, gram, bits)
+        text = np.searchsorted(texts.offsets, starts, "right") - 1
+        ids, offsets = texts.ids[text].astype(np.int64), texts.offsets[text]
+        differ = np.ones(len(keys), bool)
+        if firsts is not None:
+            at, here = places(keys, firsts[0])
+            differ = here & (firsts[2][at] if len(firsts[0]) else here)
+            lost = np.flatnonzero(here & ~differ)
+            lost = lost[ids[lost] > firsts[1][at[lost]]] if len(lost) else lost
+            new = np.ones(len(lost), bool)
+            new[1:] = (text[lost[1:]] != text[lost[:-1]]) | (starts[lost[1:]] > stops[lost[:-1]])
+            begin = np.flatnonzero(new)
+            end = lost[np.append(begin[1:], len(lost)) - 1] if len(lost) else lost
+            begin = lost[begin]
+            none = pa.nulls(len(begin), pa.int64())
+            yield pa.record_batch([none, none, pa.array(ids[begin]),
+                                   pa.array(starts[begin] - offsets[begin]),
+                                   pa.array(stops[end] - offsets[begin]),
+                                   pa.nulls(len(begin), pa.binary())], names=REGION_COLUMNS)
+        data, at = texts.data.tobytes(), np.flatnonzero(differ)
+        yield pa.record_batch([
+            *(pa.array(c[at]) for c in (keys, names, ids, starts - offsets, stops - offsets)),
+            pa.array([data[i:j] for i, j in zip(starts[at].tolist(), stops[at].tolist())],
+                     pa.binary())], names=REGION_COLUMNS)
+
+
 def symbol_layout(window: int) -> tuple[int, int, int]:
     """Number, distance and width of the symbols that cover a window exactly."""
     count = next(n for n in range(-(-window // 8), window + 1)
@@ -219,19 +308,27 @@ def merged_runs(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
                     stops[np.append(gap, len(stops) - 1)].tolist()))
 
 
+def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans as the runs that they cover."""
+    for batch in batches:
+        runs = [merged_runs(a.values.to_numpy(), b.values.to_numpy())
+                for a, b in zip(batch.column(1), batch.column(2))]
+        lists = [pa.array([[run[i] for run in r] for r in runs], pa.list_(pa.int64()))
+                 for i in (0, 1)]
+        yield pa.record_batch([batch.column(0), *lists], names=["_id", "starts", "stops"])
+
+
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without its spans: length, bytes and runs removed, and the rest."""
+    """Each text without its runs: length, bytes and runs removed, and the rest."""
     for batch in batches:
-        starts, stops = (batch.column(i) for i in (2, 3))
         out = []
-        for doc_id, text, start, stop in zip(batch.column(0).to_pylist(), batch.column(1),
-                                             starts, stops):
+        for doc_id, text, starts, stops in zip(*(batch.column(i) for i in range(4))):
             data = (text.as_py() or "").encode()
-            runs = (merged_runs(start.values.to_numpy(), stop.values.to_numpy())
-                    if start.is_valid and len(start.values) else [])
+            runs = [(i, min(j, len(data))) for i, j in zip(starts.as_py() or (), stops.as_py() or ())
+                    if i < len(data)]
             edges = [0, *(x for run in runs for x in run), len(data)]
             kept = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2]))
-            out.append((doc_id, len(data), len(data) - len(kept), len(runs), kept))
+            out.append((doc_id.as_py(), len(data), len(data) - len(kept), len(runs), kept))
         if out:
             columns = list(zip(*out))
             yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:4]),
@@ -241,18 +338,36 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def recurring_regions(texts: DataFrame, window: int, gram: int, bits: int,
                       hashes_sent: int) -> DataFrame:
-    """The regions whose hash occurs more than once in all texts."""
-    counts = stored(
-        texts.mapInArrow(lambda b: count_keys(
-            (regions(t, window, gram)[0] for t in text_blocks(b, BLOCK)), bits, 64), COUNT_SCHEMA)
-        .groupBy("shard").applyInArrow(lambda t: total_counts(t, U64, 2), TOTAL_SCHEMA), "hashes")
-    if counts.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0] > hashes_sent:
-        keys = counts.select("keys").mapInArrow(unpacked_keys, "key BIGINT")
-        return (texts.mapInArrow(lambda b: cut_regions(b, None, window, gram), REGION_SCHEMA)
-                .join(keys, "key", "left_semi"))
-    known = np.append(gathered(counts, U64, 2)[0], U64(2**64 - 1))
-    shared = texts.sparkSession.sparkContext.broadcast(known)
-    return texts.mapInArrow(lambda b: cut_regions(b, shared.value, window, gram), REGION_SCHEMA)
+    """Regions that differ from others with their key, and runs of those that do not and
+    that an earlier document has (these without key, name and bytes)."""
+    how = window, gram, bits
+    keys = stored(
+        texts.mapInArrow(lambda b: split_keys(b, *how), "shard INT, once BINARY, several BINARY")
+        .groupBy("shard").applyInArrow(recurring_keys, "keys BINARY, size BIGINT"), "hashes")
+    few = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] <= hashes_sent
+    context = texts.sparkSession.sparkContext
+    if few:
+        packed = b"".join(r[0] for r in keys.select("keys").collect())
+        known = context.broadcast(np.sort(np.frombuffer(packed, np.int64)))
+        named = texts.mapInArrow(lambda b: named_regions(b, known.value, *how), NAMED_SCHEMA)
+    else:
+        named = (texts.mapInArrow(lambda b: named_regions(b, None, *how), NAMED_SCHEMA)
+                 .join(keys.select("keys").mapInArrow(unpacked_keys, "key BIGINT"),
+                       "key", "left_semi"))
+    firsts = stored(named.groupBy("key")
+                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                         (F.min("name") != F.max("name")).alias("differ"))
+                    .where("last > first").drop("last"), "first-documents")
+    if few:
+        table = firsts.toArrow()
+        columns = [table.column(c).to_numpy() for c in ("key", "first", "differ")]
+        order = np.argsort(columns[0])
+        sent = context.broadcast(tuple(c[order] for c in columns))
+        return texts.mapInArrow(lambda b: cut_regions(b, sent.value, *how), REGION_SCHEMA)
+    return (texts.mapInArrow(lambda b: cut_regions(b, None, *how), REGION_SCHEMA)
+            .join(firsts, "key").where("differ OR doc_id > first")
+            .select(*(F.when(F.col("differ"), F.col(c)).alias(c) if c in ("key", "name", "region")
+                      else F.col(c) for c in REGION_COLUMNS)))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = GRAM_BYTES,
@@ -269,22 +384,25 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = GRAM
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(max(4, (size >> 20).bit_length()), 30)
-    found = stored(recurring_regions(texts, window, gram, bits, hashes_sent)
-                   .select("*", F.xxhash64("region").alias("name"),
-                           F.octet_length("region").alias("size")), "regions")
-    owners = (found.groupBy("key", "name", "region").agg(F.min("doc_id").alias("owner"))
-              .groupBy(F.shiftrightunsigned("key", 64 - bits).alias("shard"))
+    found = stored(recurring_regions(texts, window, gram, bits, hashes_sent), "regions")
+    differing = found.where("key IS NOT NULL")
+    owners = (differing.groupBy("key", "name", "region").agg(F.min("doc_id").alias("owner"))
+              .groupBy(F.shiftright("key", 32).alias("shard"))
               .applyInArrow(lambda t: owned_spans(t, window), OWNER_SCHEMA))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"),
-                             F.col("size").cast("bigint").alias("stop")))
-    spans = (found.drop("region").join(owners, ["key", "name"])
+                             (F.col("stop") - F.col("start")).alias("stop")))
+    spans = (differing.drop("region").join(owners, ["key", "name"])
              .select("doc_id", F.col("start").alias("at"),
                      F.inline(F.when(F.col("doc_id") > F.col("owner"), whole)
                               .otherwise(F.col("spans"))))
-             .groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list(F.col("at") + F.col("start")).alias("starts"),
-                  F.collect_list(F.col("at") + F.col("stop")).alias("stops")))
-    return (texts.join(spans, F.col("doc_id") == F.col("_id"), "left")
+             .select("doc_id", F.col("at") + F.col("start"), F.col("at") + F.col("stop")))
+    runs = stored(found.where("key IS NULL").select("doc_id", "start", "stop").union(spans)
+                  .groupBy("doc_id")
+                  .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+                  .mapInArrow(merge_spans, "_id BIGINT, starts ARRAY<BIGINT>, stops ARRAY<BIGINT>"),
+                  "runs")
+    count = runs.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()[0]
+    return (texts.join(small_side(runs, count, RUNS_SENT), F.col("doc_id") == F.col("_id"), "left")
             .select("doc_id", "text", "starts", "stops")
             .mapInArrow(cut_spans, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, "
                                    "n_spans BIGINT, kept BINARY"))
