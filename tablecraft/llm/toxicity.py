@@ -28,6 +28,9 @@ THRESHOLD = 0.7
 # Labelled rows that trees and calibration are fitted on, and entries of the lexicon.
 FIT_ROWS = 50_000
 LEXICON_SIZE = 20_000
+# How much likelier a lexicon entry is in toxic texts, at least, and by how many standard errors.
+LEAST_RATIO = 2.0
+SURE = 2.0
 
 # Words by which a text speaks to its reader, in English, French, German and Spanish.
 SECOND_PERSON = ["you", "your", "yours", "u", "tu", "toi", "te", "ton", "ta", "vous", "votre",
@@ -85,17 +88,25 @@ def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> tuple[np.ndarray, np.ndarray]:
-    """Stems that mark toxic texts, sorted, and their log odds.
+    """Stems that mark toxic texts, sorted, and the logarithms of their ratios.
 
-    A stem needs more toxic texts than clean ones by over three, which keeps chance finds
-    out. At most ``size`` stems are kept, those in most toxic texts first.
+    A stem's ratio is its smoothed share of the toxic texts over that of the clean ones, so
+    it doesn't depend on how rare toxic texts are. A stem needs over three toxic texts and a
+    ratio above ``LEAST_RATIO`` by ``SURE`` standard errors, which keeps chance finds out. At
+    most ``size`` stems are kept, those in most toxic texts first.
     """
+    toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    ratio = (F.log((F.col("toxic") + 0.5) / (toxic + 1.0))
+             - F.log((F.col("clean") + 0.5) / (clean + 1.0)))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     rows = (labelled.select("doc_id", "text", "toxic")
             .mapInArrow(count_stems, "stem BIGINT, toxic BIGINT, clean BIGINT")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic > clean + 3").orderBy(F.desc("toxic"), "stem").limit(size).collect())
+            .where("toxic > 3").where(ratio - SURE * error > float(np.log(LEAST_RATIO)))
+            .select("stem", ratio.alias("ratio"))
+            .orderBy(F.desc("toxic"), "stem").limit(size).collect())
     codes = np.array([r[0] for r in rows], np.int64).view(U64)
-    odds = np.array([np.log((r[1] + 0.5) / (r[2] + 0.5)) for r in rows])
+    odds = np.array([r[1] for r in rows])
     order = np.argsort(codes)
     return codes[order], odds[order]
 

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tablecraft.llm.toxicity import is_held_out, score_toxicity, without_toxic
+from tablecraft.llm.toxicity import is_held_out, learn_lexicon, score_toxicity, without_toxic
 
 
 def test_held_out_accuracy(spark, documents):
@@ -34,6 +34,14 @@ def test_held_out_accuracy(spark, documents):
     assert clean.columns == docs.columns and clean.where(F.col("doc_id") < 0).count() == 2
 
 
+def test_stems_count_by_share_not_by_number(spark):
+    # A made-up insult in every toxic text and, as toxic texts are few, in more clean ones.
+    rows = [(i, "some plain words" + " grobbler" * (i < 90), int(i < 40)) for i in range(400)]
+    lexicon, odds = learn_lexicon(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT"))
+    found = {int(code).to_bytes(8, "little")[:-1].rstrip(b"\0") for code in lexicon}
+    assert found == {b"grob", b"grobb", b"grobbl"} and (odds > 1).all()
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id BIGINT, toxic INT")
     assert score_toxicity(documents([(1, "a")]), none).first().score == 0
