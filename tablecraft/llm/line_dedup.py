@@ -17,7 +17,6 @@ from tablecraft.llm.common import columns_of, small_side, stored
 from tablecraft.tables import load
 
 MIN_SITES = 10
-MOST_SHARE = 0.5
 SKETCH_BITS = 12
 
 
@@ -41,34 +40,37 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BIT
     return sure.select("key", "first_doc").union(exact.select("key", "first_doc"))
 
 
-def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES,
-                       most_share: float = MOST_SHARE) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES
+                       ) -> DataFrame:
     """``docs`` with lines that ``min_sites`` or more sites carry taken out of ``text``.
 
     Every document stays, with all its columns. The document with the smallest
     ``doc_id`` keeps its copy of a line, so nothing leaves the corpus altogether.
-    A document that would lose more than ``most_share`` of its characters is a copy
-    of another rather than a page with boilerplate; it is left as it is, for the
-    removal of duplicate documents. Blank lines, NULL texts and NULL sites count
-    for nothing. Line breaks are line feeds.
+    A document made of such lines alone is a copy of others rather than a page with
+    boilerplate; it is left as it is, for the removal of duplicate documents. Blank
+    lines, NULL texts and NULL sites count for nothing. Line breaks are line feeds.
     """
     lines = F.split("text", "\n")
     every = (docs.select("doc_id", F.col(site_col).alias("site"), F.explode(lines).alias("line"))
              .where("trim(line) != ''")
-             .select("doc_id", "site", line_key(F.col("line")).alias("key"),
-                     F.length("line").alias("chars")))
+             .select("doc_id", "site", line_key(F.col("line")).alias("key")))
     # A line on so many sites occurs at least as often; most lines end here.
     often = stored(every.groupBy("key").agg(F.count("*").alias("n"))
                    .where(F.col("n") >= min_sites).select("key"), "often")
     repeated = stored(every.join(small_side(often, often.count()), "key"), "repeated")
     spread = stored(spread_lines(repeated, min_sites), "boilerplate")
+    later = F.col("doc_id") != F.col("first_doc")
     cuts = (repeated.join(small_side(spread, spread.count()), "key")
-            .where("doc_id != first_doc").groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.collect_set("key").alias("_keys"), F.sum("chars").alias("_chars")))
-    kept = F.array_join(F.filter(lines, lambda line: ~F.array_contains(
-        "_keys", line_key(line))), "\n")
-    text = F.when(F.col("_chars") <= most_share * F.length("text"), kept).otherwise(docs["text"])
-    joined = docs.join(cuts, docs["doc_id"] == F.col("_id"), "left")
+            .groupBy(F.col("doc_id").alias("_id"))
+            .agg(F.collect_set(F.when(later, F.col("key"))).alias("_keys"),
+                 F.collect_set(F.when(~later, F.col("key"))).alias("_firsts"))
+            .where("size(_keys) > 0"))
+    joined = (docs.join(cuts, docs["doc_id"] == F.col("_id"), "left")
+              .withColumn("_kept", F.when(F.col("_id").isNotNull(), F.filter(
+                  lines, lambda line: ~F.array_contains("_keys", line_key(line))))))
+    has_own = F.exists("_kept", lambda line: (F.trim(line) != "") & (
+        (F.size("_firsts") == 0) | ~F.array_contains("_firsts", line_key(line))))
+    text = F.when(has_own, F.array_join("_kept", "\n")).otherwise(docs["text"])
     return joined.select(*[text.alias(name) if name == "text" else column
                            for name, column in zip(docs.columns, columns_of(docs))])
 

@@ -21,5 +21,17 @@ def test_lines_on_many_sites_go(spark):
         assert tuple(got[i]) == (i, key, cleaned, source)
 
 
+def test_short_pages_lose_boilerplate_and_copies_stay_whole(spark):
+    menu = [f"a long line of the menu that every site carries, part {i}" for i in range(3)]
+    article = "\n".join(f"paragraph {i} of an article that many sites print" for i in range(4))
+    rows = [(i, "k", "\n".join([*menu, f"own {i}"]), f"s{i}") for i in range(12)]
+    rows += [(100 + i, "k", article, f"s{i}") for i in range(12)]
+    # The first page with a footer is otherwise a copy: the footer is no text of its own.
+    rows += [(200 + i, "k", f"{article}\nfooter", f"s{i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, _, text, _ in rows:
+        assert got[i] == (f"own {i}" if 0 < i < 12 else text)
+
+
 def test_empty(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
