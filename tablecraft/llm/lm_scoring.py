@@ -7,9 +7,10 @@ is; expectation-maximisation learns them on counts from which the occurrence in
 question is deleted.
 
 Words of at least one in 65,536 tokens, and pairs of at least one in four
-million, are by that rule few enough to send to every task. All other words stay
-where they are counted: texts send them there, by shards of their hash, and get
-sums back.
+million, are by that rule few enough to send to every task, which answers for
+them on the spot. All other pairs meet in shards, where their occurrences and
+those of their words are counted and each text gets sums back. So every pair
+counts, and no task holds more than its share of the rare ones.
 """
 
 from __future__ import annotations
@@ -30,15 +31,19 @@ from tablecraft.tables import load
 
 FREQUENT = 1 << 16
 PAIRS = 1 << 22
-# Tokens on which the mixture weights are learned, at most about.
-TUNING_TOKENS = 500_000
 FLUSH = 1 << 21
 
 U64 = np.uint64
 END = mix(np.array([2**63], U64))[0]
 COUNT_SCHEMA = "shard INT, keys BINARY, counts BINARY"
 SUM_SCHEMA = "row BIGINT, doc_id BIGINT, tokens BIGINT, known BIGINT, base DOUBLE, score DOUBLE"
-RARE_SCHEMA = f"{SUM_SCHEMA}, shard INT, keys BINARY, rows BINARY, buckets BINARY"
+SUM_NAMES = [part.split()[0] for part in SUM_SCHEMA.split(", ")]
+ASKED_SCHEMA = "shard INT, befores BINARY, words BINARY, rows BINARY, contexts BINARY"
+PART_SCHEMA = (f"row BIGINT, ids BINARY, tokens BINARY, answered BINARY, places BINARY, "
+               f"{ASKED_SCHEMA}, detour BOOLEAN")
+EVIDENCE_SCHEMA = "pairs BINARY, contexts BINARY, words BINARY, sizes BINARY, rows BINARY"
+EVENT_SCHEMA = "buckets BINARY, pairs BINARY, words BINARY, times BINARY"
+
 
 
 class Model(NamedTuple):
@@ -132,29 +137,6 @@ def gathered(totals: DataFrame, kind: type, least: int) -> tuple[np.ndarray, np.
     return keys[order], np.frombuffer(b"".join(r[1] for r in rows), np.int64)[order]
 
 
-def spectrum(batches: Iterator[pa.RecordBatch], below: int) -> Iterator[pa.RecordBatch]:
-    """How many words occur how often, for words that occur fewer than ``below`` times."""
-    for batch in batches:
-        for packed in batch.column("counts"):
-            counts = np.frombuffer(packed.as_buffer(), np.int64)
-            values, types = counted(counts[counts < below])
-            yield pa.record_batch([pa.array(values), pa.array(types.astype(np.int64))],
-                                  names=["count", "types"])
-
-
-def rare_counts(counts: DataFrame, below: int, size: int) -> np.ndarray:
-    """Counts for ``size`` occurrences of rare words, spread as in the corpus."""
-    rows = (counts.select("counts").mapInArrow(lambda b: spectrum(b, below),
-                                               "count BIGINT, types BIGINT")
-            .groupBy("count").agg(F.sum("types")).orderBy("count").collect())
-    if not rows:
-        return np.ones(size, np.int64)
-    values = np.array([r[0] for r in rows])
-    upto = np.cumsum(values * np.array([r[1] for r in rows]))
-    drawn = np.random.default_rng(0).permutation(size) + 0.5
-    return values[np.searchsorted(upto, drawn * upto[-1] / max(size, 1))]
-
-
 def places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value stands in ``known``, and whether it does."""
     if not len(known):
@@ -175,99 +157,204 @@ def pair_names(tokens: np.ndarray, first: np.ndarray, words: np.ndarray
     return at, known, names, before_known
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """An array compressed by byte position, which leaves little of small or sorted numbers."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(value: pa.Scalar, kind: type) -> np.ndarray:
+    """The array that ``squeezed`` made a value of."""
+    data = value.as_buffer()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def packed(schema: str, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row that holds whole arrays; columns not given are NULL."""
+    kinds = {"INT": pa.int32(), "BIGINT": pa.int64(), "BINARY": pa.binary(), "BOOLEAN": pa.bool_()}
+    fields = [(name, kinds[kind]) for name, kind in (part.split() for part in schema.split(", "))]
+    values = {n: squeezed(v) if isinstance(v, np.ndarray) else v for n, v in columns.items()}
+    return pa.record_batch([pa.array([values.get(n)], k) for n, k in fields],
+                           schema=pa.schema(fields))
+
+
+def asked_at(shard: np.ndarray, schema: str, columns: dict[str, np.ndarray], **same: bool
+             ) -> list[pa.RecordBatch]:
+    """Questions about pairs, one packed row for each shard."""
+    order = np.argsort(shard, kind="stable")
+    begins = run_starts(shard[order])
+    return [packed(schema, shard=int(shard[at[0]]), **{n: c[at] for n, c in columns.items()}, **same)
+            for at in np.split(order, begins[1:]) if len(at)]
+
+
+def ask(batches: Iterator[pa.RecordBatch], model: Model, bits: int) -> Iterator[pa.RecordBatch]:
+    """Each block's texts with the places of their frequent pairs, and questions about others.
+
+    A frequent word goes by its place, a rare one by its hash. A pair is asked about where its
+    rare word is counted. If both are rare, it makes a detour by the shard of the first.
+    """
+    next_row = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        trains, done = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64), 0
+        for ids, tokens, first in tokens_of(iter([batch])):
+            n, rows = len(ids), next_row + np.arange(len(ids))
+            at, known, names, before_known = pair_names(tokens, first, model.words)
+            pair_at, paired = places(names, model.pairs)
+            paired &= known & before_known
+            text = np.repeat(np.arange(n), np.diff(first))
+            yield packed(PART_SCHEMA, row=next_row, ids=ids.astype(np.int64), tokens=np.diff(first),
+                         answered=np.bincount(text[paired], minlength=n),
+                         places=pair_at[paired].astype(np.uint32))
+            before = np.roll(tokens, 1)
+            before[first[:-1]] = END
+            other = ~paired
+            known, before_known = known[other], before_known[other]
+            words = np.where(known, at[other].astype(U64), tokens[other])
+            befores = np.where(before_known, (names[other] >> np.uint32(16)).astype(U64), before[other])
+            home = np.where(before_known & ~known, words, np.where(
+                before_known, mix(befores << U64(16) | words), befores)) >> U64(64 - bits)
+            columns = {"befores": befores, "words": words,
+                       "rows": (rows * 2 + trains[done:done + n])[text[other]]}
+            detour = ~known & ~before_known
+            for which, flag in ((detour, True), (~detour, False)):
+                yield from asked_at(home[which], PART_SCHEMA,
+                                    {k: c[which] for k, c in columns.items()}, detour=flag)
+            next_row, done = next_row + n, done + n
+
+
+def count_of(codes: np.ndarray, counts: pa.Table, word_counts: np.ndarray) -> np.ndarray:
+    """Counts of words named by place or hash; 0 for those that the shard doesn't count."""
+    found = np.zeros(len(codes), np.int64)
+    frequent = codes < len(word_counts)
+    found[frequent] = word_counts[codes[frequent].astype(np.int64)]
+    if len(counts):
+        at, known = places(codes, joined(counts.column("keys"), U64))
+        known &= ~frequent
+        found[known] = joined(counts.column("counts"), np.int64)[at[known]]
+    return found
+
+
+def add_contexts(asked: pa.Table, counts: pa.Table, bits: int) -> pa.Table:
+    """Questions about pairs of rare words, with the first word's count, for the second's shard."""
+    parts = [packed(ASKED_SCHEMA)][:0]
+    if len(asked):
+        columns = {n: np.concatenate([restored(v, k) for v in asked.column(n)]) for n, k in (
+            ("befores", U64), ("words", U64), ("rows", np.int64))}
+        columns["contexts"] = count_of(columns["befores"], counts, np.zeros(0, np.int64))
+        parts = asked_at(columns["words"] >> U64(64 - bits), ASKED_SCHEMA, columns)
+    return pa.Table.from_batches(parts, packed(ASKED_SCHEMA).schema)
+
+
+def answer(asked: pa.Table, counts: pa.Table, word_counts: np.ndarray) -> pa.Table:
+    """Pair, context and word count of every pair of one shard, and the rows that have it."""
+    if not len(asked):
+        return pa.Table.from_batches([], packed(EVIDENCE_SCHEMA).schema)
+    parts = [restored(v, U64) for v in asked.column("befores")]
+    given = np.concatenate([restored(c, np.int64) if c.is_valid else np.zeros(len(b), np.int64)
+                            for b, c in zip(parts, asked.column("contexts"))])
+    befores = np.concatenate(parts)
+    words = np.concatenate([restored(v, U64) for v in asked.column("words")])
+    rows = np.concatenate([restored(v, np.int64) for v in asked.column("rows")])
+    keys = mix(befores) + words
+    order = np.argsort(keys, kind="stable")
+    begins = run_starts(keys[order])
+    one = order[begins]
+    contexts = np.maximum(given[one], count_of(befores[one], counts, word_counts))
+    return pa.Table.from_batches([packed(
+        EVIDENCE_SCHEMA, pairs=np.add.reduceat(rows[order] & 1, begins), contexts=contexts,
+        words=count_of(words[one], counts, word_counts),
+        sizes=np.diff(np.append(begins, len(order))), rows=rows[order] >> 1)])
+
+
+def evidence_of(names: np.ndarray, counts: np.ndarray, word_counts: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair, context and word counts of frequent pairs."""
+    return counts, word_counts[names >> np.uint32(16)], word_counts[names & np.uint32(0xFFFF)]
+
+
 def bucket_of(counts: np.ndarray) -> np.ndarray:
-    """Contexts whose counts share their binary length share weights; bucket 0 is for rare ones."""
+    """Contexts whose counts share their binary length share weights; bucket 0 is for unseen ones."""
     return np.ceil(np.log2(counts + 1.0)).astype(np.uint8)
 
 
-def evidence(tokens: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
-    """Per token: word place, whether frequent, context bucket, pair count and context count."""
-    at, known, names, before_known = pair_names(tokens, first, model.words)
-    pair_at, paired = places(names, model.pairs)
-    paired &= known & before_known
-    context = np.where(before_known, model.word_counts[names >> np.uint32(16)]
-                       if len(model.words) else 0, 0)
-    pairs = np.where(paired, model.pair_counts[pair_at] if len(model.pairs) else 0, 0)
-    return at, known, bucket_of(context), pairs, np.maximum(context, 1)
+def events(pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray, tokens: int) -> pa.RecordBatch:
+    """All training occurrences of some pairs, each deleted from its own counts; equal ones once."""
+    seen = pairs > 0
+    times, pairs, contexts, words = pairs[seen], pairs[seen] - 1, contexts[seen] - 1, words[seen] - 1
+    buckets = bucket_of(contexts)
+    # Without other occurrences of the pair, only the context's bucket matters.
+    contexts = np.where(pairs > 0, contexts, 1)
+    keys = buckets.astype(U64)
+    for column in (pairs, contexts, words):
+        keys = mix(keys) + column.astype(U64)
+    order = np.argsort(keys)
+    begins = run_starts(keys[order]) if len(keys) else np.zeros(0, np.int64)
+    one = order[begins]
+    return packed(EVENT_SCHEMA, buckets=buckets[one], pairs=pairs[one] / contexts[one],
+                  words=words[one] / max(tokens - 1, 1),
+                  times=np.add.reduceat(times[order], begins) if len(keys) else times)
 
 
-def learn_weights(buckets: np.ndarray, estimates: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Expectation-maximisation of the three weights in each of 65 buckets."""
+def learn_weights(observed: DataFrame, types: int, rounds: int = 30) -> np.ndarray:
+    """Expectation-maximisation of the three weights in each of 65 buckets, over all events."""
+    def shares(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((65, 3))
+        for batch in batches:
+            for row in zip(*batch.columns):
+                buckets, pairs, words, times = (restored(v, k) for v, k in zip(
+                    row, (np.uint8, np.float64, np.float64, np.int64)))
+                parts = [weights[buckets, 0] * pairs, weights[buckets, 1] * words,
+                         weights[buckets, 2] / (types + 1)]
+                scale = times / (parts[0] + parts[1] + parts[2])
+                sums += np.stack([np.bincount(buckets, p * scale, 65) for p in parts], 1)
+        yield pa.record_batch([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+
     weights = np.tile([0.3, 0.6, 0.1], (65, 1))
-    sizes = np.bincount(buckets, minlength=65)[:, None] + 3.0
     for _ in range(rounds):
-        shares = weights[buckets] * estimates
-        shares /= shares.sum(1, keepdims=True)
+        rows = observed.mapInArrow(lambda b, w=weights: shares(b, w), "sums BINARY").collect()
         # One pseudo-event for each estimate keeps every weight above zero.
-        weights = (1 + np.stack([np.bincount(buckets, shares[:, k], 65) for k in range(3)], 1)) / sizes
+        sums = 1 + sum((np.frombuffer(r[0]).reshape(65, 3) for r in rows), np.zeros((65, 3)))
+        weights = sums / sums.sum(1, keepdims=True)
     return weights
 
 
-def tuning_events(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for _, tokens, first in tokens_of(batches):
-        at, known, buckets, pairs, context = evidence(tokens, first, model)
-        words = np.where(known, model.word_counts[at] if len(model.words) else 0, 0)
-        yield pa.record_batch([pa.array([x.astype(np.int64).tobytes()], pa.binary())
-                               for x in (buckets, pairs, context, words)],
-                              names=["buckets", "pairs", "contexts", "words"])
+def log_chances(pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray, model: Model
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities by smoothed word frequency and by the mixture."""
+    w = model.weights[bucket_of(contexts)]
+    return (np.log10((words + 0.5) / (model.tokens + 0.5 * (model.types + 1))),
+            np.log10(w[:, 0] * pairs / np.maximum(contexts, 1) + w[:, 1] * words / max(model.tokens, 1)
+                     + w[:, 2] / (model.types + 1)))
 
 
-def score_frequent(batches: Iterator[pa.RecordBatch], model: Model, bits: int
-                   ) -> Iterator[pa.RecordBatch]:
-    """Sums over each text's frequent words, and its rare words packed by shard."""
-    empty = pa.nulls(0)
-    next_row = TaskContext.get().partitionId() << 33
-    for ids, tokens, first in tokens_of(batches):
-        rows = next_row + np.arange(len(ids))
-        next_row += len(ids)
-        at, known, buckets, pairs, context = evidence(tokens, first, model)
-        text = np.repeat(np.arange(len(rows)), np.diff(first))
-        count = model.word_counts[at[known]] if len(model.words) else np.zeros(0)
-        base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-        w = model.weights[buckets]
-        chance = (w[known, 0] * pairs[known] / context[known] + w[known, 1] * count / model.tokens
-                  + w[known, 2] / (model.types + 1))
-        n = len(rows)
-        sums = [pa.array(rows), pa.array(ids.astype(np.int64)),
-                pa.array(np.diff(first).astype(np.int64)),
-                pa.array(np.bincount(text[known], minlength=n).astype(np.int64)),
-                pa.array(np.bincount(text[known], base, n)),
-                pa.array(np.bincount(text[known], np.log10(chance), n))]
-        rare = np.flatnonzero(~known)
-        rare = rare[np.argsort(tokens[rare])]
-        packed = by_shard(tokens[rare], tokens[rare] >> U64(64 - bits), rows[text[rare]],
-                          buckets[rare]) if len(rare) else [empty] * 4
-        m = len(packed[0])
-        names = [part.split()[0] for part in RARE_SCHEMA.split(", ")]
-        kinds = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.int32()] + [pa.binary()] * 3
-        yield pa.record_batch(
-            [pa.concat_arrays([s, pa.nulls(m, s.type)]) for s in sums]
-            + [pa.concat_arrays([pa.nulls(n, k), p.cast(k)]) for p, k in zip(packed, kinds[6:])],
-            schema=pa.schema(list(zip(names, kinds))))
-
-
-def score_rare(asked: pa.Table, counts: pa.Table, model: Model) -> pa.Table:
-    """Sums over the rare words of one shard, per text."""
-    if not len(asked):
-        return pa.table({n: pa.array([], t) for n, t in (
-            ("row", pa.int64()), ("doc_id", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()),
-            ("base", pa.float64()), ("score", pa.float64()))})
-    keys, rows = joined(asked.column("keys"), U64), joined(asked.column("rows"), np.int64)
-    buckets = joined(asked.column("buckets"), np.uint8)
-    count = np.zeros(len(keys), np.int64)
-    if len(counts):
-        at, known = places(keys, joined(counts.column("keys"), U64))
-        count = np.where(known, joined(counts.column("counts"), np.int64)[at], 0)
-    base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-    w = model.weights[buckets]
-    score = np.log10(w[:, 1] * count / max(model.tokens, 1) + w[:, 2] / (model.types + 1))
-    order = np.argsort(rows, kind="stable")
-    begins = run_starts(rows[order])
-    return pa.table({"row": rows[order][begins],
-                     "doc_id": pa.nulls(len(begins), pa.int64()), "tokens": np.zeros(len(begins), np.int64),
-                     "known": np.add.reduceat((count > 0)[order].astype(np.int64), begins),
-                     "base": np.add.reduceat(base[order], begins),
-                     "score": np.add.reduceat(score[order], begins)})
+def score_frequent(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Each text with the sums over its frequent pairs."""
+    for batch in batches:
+        for row, *columns in zip(*batch.columns):
+            ids, tokens, answered = (restored(c, np.int64) for c in columns[:3])
+            at, n = restored(columns[3], np.uint32), len(ids)
+            text = np.repeat(np.arange(n), answered)
+            base, score = log_chances(*evidence_of(model.pairs[at], model.pair_counts[at],
+                                                   model.word_counts), model)
+            yield pa.record_batch([row.as_py() + np.arange(n), ids, tokens, answered,
+                                   *(np.bincount(text, x, n).astype(float) for x in (base, score))],
+                                  names=SUM_NAMES)
+
+
+def score_others(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Sums over the other pairs of one shard, per text."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            pairs, contexts, words, sizes, rows = (restored(c, np.int64) for c in row)
+            order = np.argsort(rows, kind="stable")
+            begins = run_starts(rows[order])
+            known, base, score = (np.add.reduceat(np.repeat(x, sizes)[order], begins) for x in (
+                (words > 0).astype(np.int64), *log_chances(pairs, contexts, words, model)))
+            yield pa.record_batch([pa.array(rows[order][begins]), pa.nulls(len(begins), pa.int64()),
+                                   pa.array(np.zeros(len(begins), np.int64)), pa.array(known),
+                                   pa.array(base), pa.array(score)], names=SUM_NAMES)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -281,7 +368,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     training = texts.where(~held_out)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    bits = max(3, (size >> 25).bit_length())
+    bits = max(3, (size >> 24).bit_length())
 
     counts = stored(
         training.mapInArrow(lambda b: count_keys((t for _, t, _ in tokens_of(b)), bits, 64),
@@ -299,30 +386,44 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             yield names[known & before_known]
 
     least = total // PAIRS + 1
-    pairs = (training.mapInArrow(lambda b: count_keys(pairs_in(b), bits, 32), COUNT_SCHEMA)
-             .groupBy("shard").applyInArrow(lambda t: total_counts(t, np.uint32, least), TOTAL_SCHEMA))
+    pairs = stored(
+        training.mapInArrow(lambda b: count_keys(pairs_in(b), bits, 32), COUNT_SCHEMA)
+        .groupBy("shard").applyInArrow(lambda t: total_counts(t, np.uint32, least), TOTAL_SCHEMA),
+        "pairs")
     model = Model(words, word_counts, *gathered(pairs, np.uint32, least), total, types, np.empty(0))
 
-    portion = max(1, total // TUNING_TOKENS)
-    sample = training.where(F.pmod(F.xxhash64("text"), F.lit(portion)) == 0)
-    events = sample.mapInArrow(lambda b: tuning_events(b, model),
-                               "buckets BINARY, pairs BINARY, contexts BINARY, words BINARY").collect()
-    buckets, paired, contexts, seen = (np.frombuffer(b"".join(r[i] for r in events), np.int64)
-                                       for i in range(4))
-    # Each event's own occurrence is deleted; a word seen once counts as unseen.
-    seen = seen.copy()
-    seen[seen == 0] = rare_counts(counts, often, int((seen == 0).sum()))
-    estimates = np.stack([np.maximum(paired - 1, 0) / np.maximum(contexts - 1, 1),
-                          (seen - 1) / max(total - 1, 1),
-                          np.full(len(seen), 1 / (types + 1))], 1)
-    model = model._replace(weights=learn_weights(buckets, estimates))
-
-    parts = stored(texts.mapInArrow(lambda b: score_frequent(b, model, bits), RARE_SCHEMA), "parts")
-    asked = parts.where("shard is not null").select("shard", "keys", "rows", "buckets")
-    rare_sums = (asked.groupBy("shard").cogroup(counts.groupBy("shard"))
-                 .applyInArrow(lambda a, c: score_rare(a, c, model), SUM_SCHEMA))
-    sums = (parts.where("row is not null").select(rare_sums.columns)
-            .union(rare_sums).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in (
+    trains = F.coalesce(~held_out, F.lit(False))
+    parts = stored(texts.select("doc_id", "text", trains.alias("trains"))
+                   .mapInArrow(lambda b: ask(b, model, bits), PART_SCHEMA), "parts")
+    asked = parts.where("shard is not null")
+    names = [part.split()[0] for part in ASKED_SCHEMA.split(", ")]
+    by_word = counts.select("shard", "keys", "counts").groupBy("shard")
+    moved = (asked.where("detour").select(names).groupBy("shard").cogroup(by_word)
+             .applyInArrow(lambda a, c: add_contexts(a, c, bits), ASKED_SCHEMA))
+    others = stored(asked.where("not detour").select(names).union(moved).groupBy("shard")
+                    .cogroup(by_word).applyInArrow(lambda a, c: answer(a, c, word_counts),
+                                                   EVIDENCE_SCHEMA), "evidence")
+
+    def frequent_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, c in zip(*batch.columns):
+                yield events(*evidence_of(np.frombuffer(k.as_buffer(), np.uint32),
+                                          np.frombuffer(c.as_buffer(), np.int64), word_counts), total)
+
+    def other_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield events(*(restored(c, np.int64) for c in row), total)
+
+    observed = stored(pairs.select("keys", "counts").mapInArrow(frequent_events, EVENT_SCHEMA).union(
+        others.select("pairs", "contexts", "words").mapInArrow(other_events, EVENT_SCHEMA)), "events")
+    model = model._replace(weights=learn_weights(observed, types))
+    small = model._replace(words=None, word_counts=None, pairs=None, pair_counts=None)
+
+    sums = (parts.where("row is not null").select("row", "ids", "tokens", "answered", "places")
+            .mapInArrow(lambda b: score_frequent(b, model), SUM_SCHEMA)
+            .union(others.mapInArrow(lambda b: score_others(b, small), SUM_SCHEMA))
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in (
                 "tokens", "known", "base", "score"))))
     return sums.select(
         "doc_id", held_out.alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),

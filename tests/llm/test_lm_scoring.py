@@ -47,5 +47,22 @@ def test_scores(documents, monkeypatch, frequent):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * (0.9 if frequent > 50 else 1.0)
 
 
+def test_rare_pairs_count(documents, monkeypatch):
+    """Which words and pairs are frequent decides where they are counted, never the score."""
+    rnd = random.Random(3)
+    # Half of the rows are one text, which must weigh as often as it occurs.
+    rows = [(i, "the same text again" if i % 2 else " ".join(
+        f"w{int(rnd.paretovariate(.7)) % 500}" for _ in range(rnd.randrange(60)))) for i in range(400)]
+    scores = []
+    for frequent, pairs in ((1 << 16, 1 << 22), (1 << 16, 300), (40, 100)):
+        monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+        monkeypatch.setattr(lm_scoring, "PAIRS", pairs)
+        scores.append({r.doc_id: (r.score, r.base_score, r.n_known)
+                       for r in score_texts(documents(rows), is_held_out(5)).collect()})
+    for other in scores[1:]:
+        for i, _ in rows:
+            assert other[i] == pytest.approx(scores[0][i])
+
+
 def test_empty_table(documents):
     assert score_texts(documents([]), is_held_out(5)).collect() == []
