@@ -6,11 +6,11 @@ share for every word. The mixture weights depend on how frequent the first word
 is; expectation-maximisation learns them on counts from which the occurrence in
 question is deleted.
 
-Words of at least one in 65,536 tokens, and pairs of at least one in four
-million, are by that rule few enough to send to every task, which answers for
-them on the spot. All other pairs meet in shards, where their occurrences and
-those of their words are counted and each text gets sums back. So every pair
-counts, and no task holds more than its share of the rare ones.
+Words of at least one in a million tokens, and pairs of at least one in four
+million whose words are common, are by that rule few enough to send to every
+task, which answers for them on the spot. All other pairs meet in shards, where
+their occurrences and those of their words are counted and each text gets sums
+back. So every pair counts, and no task holds more than its share of the rare ones.
 """
 
 from __future__ import annotations
@@ -29,11 +29,15 @@ from tablecraft.llm.textscan import find_words, mix, run_starts, text_blocks, wo
 from tablecraft.llm.toxicity import is_held_out
 from tablecraft.tables import load
 
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20
+COMMON = 1 << 16
 PAIRS = 1 << 22
 FLUSH = 1 << 21
 
 U64 = np.uint64
+# An odd factor and its inverse spread the names of pairs over all shards and back.
+SPREAD = U64(0x9E3779B97F4A7C15)
+GATHER = U64(pow(int(SPREAD), -1, 1 << 64))
 END = mix(np.array([2**63], U64))[0]
 COUNT_SCHEMA = "shard INT, keys BINARY, counts BINARY"
 SUM_SCHEMA = "row BIGINT, doc_id BIGINT, tokens BIGINT, known BIGINT, base DOUBLE, score DOUBLE"
@@ -51,7 +55,7 @@ class Model(NamedTuple):
 
     words: np.ndarray      # sorted hashes of the frequent words
     word_counts: np.ndarray
-    pairs: np.ndarray      # sorted 32-bit names of the frequent pairs
+    pairs: np.ndarray      # sorted names of the frequent pairs
     pair_counts: np.ndarray
     tokens: int
     types: int
@@ -145,15 +149,21 @@ def places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, known[at] == values
 
 
+def places_of(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of both words of each named pair."""
+    both = names * GATHER
+    return (both >> U64(32)).astype(np.int64), (both & U64(0xFFFFFFFF)).astype(np.int64)
+
+
 def pair_names(tokens: np.ndarray, first: np.ndarray, words: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token: its place among frequent words, whether it is one, and the same of its
-    predecessor (the end token before a text's first word), as 32-bit pair names and flags."""
+    predecessor (the end token before a text's first word), as pair names and flags."""
     at, known = places(tokens, words)
     end_at, end_known = places(np.array([END], U64), words)
     before, before_known = np.roll(at, 1), np.roll(known, 1)
     before[first[:-1]], before_known[first[:-1]] = end_at[0], end_known[0]
-    names = (before.astype(np.uint32) << np.uint32(16)) | at.astype(np.uint32)
+    names = ((before.astype(U64) << U64(32)) | at.astype(U64)) * SPREAD
     return at, known, names, before_known
 
 
@@ -212,9 +222,9 @@ def ask(batches: Iterator[pa.RecordBatch], model: Model, bits: int) -> Iterator[
             other = ~paired
             known, before_known = known[other], before_known[other]
             words = np.where(known, at[other].astype(U64), tokens[other])
-            befores = np.where(before_known, (names[other] >> np.uint32(16)).astype(U64), before[other])
+            befores = np.where(before_known, places_of(names[other])[0].astype(U64), before[other])
             home = np.where(before_known & ~known, words, np.where(
-                before_known, mix(befores << U64(16) | words), befores)) >> U64(64 - bits)
+                before_known, mix(befores << U64(32) | words), befores)) >> U64(64 - bits)
             columns = {"befores": befores, "words": words,
                        "rows": (rows * 2 + trains[done:done + n])[text[other]]}
             detour = ~known & ~before_known
@@ -271,7 +281,8 @@ def answer(asked: pa.Table, counts: pa.Table, word_counts: np.ndarray) -> pa.Tab
 def evidence_of(names: np.ndarray, counts: np.ndarray, word_counts: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pair, context and word counts of frequent pairs."""
-    return counts, word_counts[names >> np.uint32(16)], word_counts[names & np.uint32(0xFFFF)]
+    before, at = places_of(names)
+    return counts, word_counts[before], word_counts[at]
 
 
 def bucket_of(counts: np.ndarray) -> np.ndarray:
@@ -380,17 +391,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     often = total // FREQUENT + 1
     words, word_counts = gathered(counts, U64, often)
 
+    is_common = word_counts > total // COMMON
+
     def pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, tokens, first in tokens_of(batches):
             _, known, names, before_known = pair_names(tokens, first, words)
-            yield names[known & before_known]
+            names = names[known & before_known]
+            before, at = places_of(names)
+            yield names[is_common[before] & is_common[at]]
 
     least = total // PAIRS + 1
     pairs = stored(
-        training.mapInArrow(lambda b: count_keys(pairs_in(b), bits, 32), COUNT_SCHEMA)
-        .groupBy("shard").applyInArrow(lambda t: total_counts(t, np.uint32, least), TOTAL_SCHEMA),
+        training.mapInArrow(lambda b: count_keys(pairs_in(b), bits, 64), COUNT_SCHEMA)
+        .groupBy("shard").applyInArrow(lambda t: total_counts(t, U64, least), TOTAL_SCHEMA),
         "pairs")
-    model = Model(words, word_counts, *gathered(pairs, np.uint32, least), total, types, np.empty(0))
+    model = Model(words, word_counts, *gathered(pairs, U64, least), total, types, np.empty(0))
 
     trains = F.coalesce(~held_out, F.lit(False))
     parts = stored(texts.select("doc_id", "text", trains.alias("trains"))
@@ -407,7 +422,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def frequent_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, c in zip(*batch.columns):
-                yield events(*evidence_of(np.frombuffer(k.as_buffer(), np.uint32),
+                yield events(*evidence_of(np.frombuffer(k.as_buffer(), U64),
                                           np.frombuffer(c.as_buffer(), np.int64), word_counts), total)
 
     def other_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
