@@ -50,6 +50,12 @@ def credits_json_array_to_rows(spark: SparkSession, texts: DataFrame,
     return json_text_to_rows(texts, text_col, CREDITS_SCHEMA)
 
 
+def credits_json_array_inferred(spark: SparkSession, texts: DataFrame,
+                                text_col: str = "credits_json") -> DataFrame:
+    """One credit row per element of each JSON-array text, with columns found in the texts."""
+    return json_text_to_rows(texts, text_col)
+
+
 def read_credits_permissive(spark: SparkSession, path: str) -> DataFrame:
     """Credit JSON lines, all kept; malformed ones carry their text in _corrupt_record."""
     return files.read_permissive(spark, path, CREDITS_SCHEMA)

@@ -46,6 +46,10 @@ FROM post_messages
 """
 
 
+# Copies of a post are equal, so distinct rows are distinct posts.
+POSTS_ONCE_SQL = f"SELECT DISTINCT * FROM ({DECODE_POST_MESSAGES_SQL}) WHERE id IS NOT NULL"
+
+
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each hashtag, ignoring case, over every delivered message."""
     return tag_counts(decode_post_messages(spark, data_dir))

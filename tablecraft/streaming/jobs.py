@@ -8,27 +8,35 @@ that start and the session's own setting is restored afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecraft.functions.json import decode_posts
+from tablecraft.functions.json import POST_COLUMNS, decode_posts, parsed_post, post_columns
 from tablecraft.operators.summaries import top_k
 from tablecraft.operators.windows import window_counts
 
 
-def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+# State kept on local disk with its changes in the checkpoint, so it may outgrow memory.
+DISK_STATE = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+def _start(spark: SparkSession, start: Callable[[], StreamingQuery], state_partitions: int | None,
+           settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    wanted = dict(settings or {})
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
-        return writer.start()
+        return start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _trigger(writer, processing_time: str | None, available_now: bool):
@@ -50,19 +58,75 @@ def publish(spark: SparkSession, result: DataFrame, table: str, checkpoint: str,
     """
     writer = (result.writeStream.outputMode(mode).format("memory").queryName(table)
               .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, processing_time, available_now), state_partitions)
+    return _start(spark, _trigger(writer, processing_time, available_now).start, state_partitions)
+
+
+def publish_to_table(spark: SparkSession, result: DataFrame, table: str, checkpoint: str,
+                     partition_cols: Sequence[str] = (), processing_time: str | None = None,
+                     available_now: bool = False, state_partitions: int | None = None,
+                     settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Append a stream's rows to the files of table ``table``, each exactly once.
+
+    The table is created if it is missing and can be queried while the stream runs.
+    The files' own log says which of them count, so a trigger that failed and ran
+    again leaves nothing twice.
+    """
+    writer = (result.writeStream.outputMode("append").format("parquet")
+              .partitionBy(*partition_cols).option("checkpointLocation", checkpoint))
+    writer = _trigger(writer, processing_time, available_now)
+    return _start(spark, lambda: writer.toTable(table), state_partitions, settings)
 
 
-def replace_folder_each_batch(folder: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer keeping one whole result per batch under ``folder``.
+def posts_once(messages: DataFrame) -> DataFrame:
+    """Posts without repeats, and beside them the messages that hold none.
 
-    Batch ``n`` goes to ``folder/batch=n``; a batch rerun after a failure
-    overwrites only its own folder. Readers take the highest complete batch
-    (see :func:`read_latest_result`), so they never see a half-written one.
+    ``malformed`` rows carry ``partition``, ``offset`` and the unchanged ``value`` of a
+    message that is not one JSON object or gives no id, once each. All other rows are
+    posts, one for each id. On a stream every id is remembered for good.
     """
+    malformed = F.col("p.id").isNull()
+    place = [F.when(malformed, F.col(name)).alias(name) for name in ("partition", "offset", "value")]
+    return (messages.select(parsed_post(F.col("value")).alias("p"), "partition", "offset", "value")
+            .select(*post_columns("p"), *place, malformed.alias("malformed"))
+            .dropDuplicates(["malformed", "id", "partition", "offset"]))
+
+
+def publish_posts_once(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
+                       available_now: bool = False, state_partitions: int = 4) -> StreamingQuery:
+    """Every post once under the name ``table``, bad messages under ``<table>_quarantine``.
+
+    Both names read the files of table ``<table>_messages``, which one query writes in one
+    pass. Start it with the same checkpoint to carry on: ids seen before a stop are
+    still known.
+    """
+    query = publish_to_table(spark, posts_once(messages), f"{table}_messages", checkpoint,
+                             ["malformed"], available_now=available_now,
+                             state_partitions=state_partitions, settings=DISK_STATE)
+    posts = ", ".join(f"`{name}`" for name in POST_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {posts} FROM {table}_messages WHERE NOT malformed")
+    spark.sql(f"CREATE OR REPLACE VIEW {table}_quarantine AS "
+              f"SELECT `partition`, `offset`, value FROM {table}_messages WHERE malformed")
+    return query
+
+
+def replace_folder_each_batch(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer that keeps one whole result under ``folder``.
+
+    Batch ``n`` goes to ``folder/batch=n``; a batch rerun after a failure overwrites only
+    its own folder. Once it is complete, the result before it is deleted if this same
+    writer made it; after a restart the last result of the earlier run stays. Readers take
+    the newest complete batch (see :func:`read_latest_result`).
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        path = f"{folder.rstrip('/')}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
         # Spark's commit marker is written last, after every data file.
+        for old in written:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        written[:] = [path]
     return write
 
 
@@ -90,11 +154,11 @@ def publish_to_parquet(spark: SparkSession, result: DataFrame, folder: str,
                        checkpoint: str, mode: str = "complete",
                        processing_time: str | None = None, available_now: bool = False,
                        state_partitions: int | None = 4) -> StreamingQuery:
-    """Keep the complete result in durable Parquet, one whole copy per trigger."""
+    """Keep the complete result in durable Parquet; each trigger's replaces the one before."""
     writer = (result.writeStream.outputMode(mode)
-              .foreachBatch(replace_folder_each_batch(folder))
+              .foreachBatch(replace_folder_each_batch(spark, folder))
               .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, processing_time, available_now), state_partitions)
+    return _start(spark, _trigger(writer, processing_time, available_now).start, state_partitions)
 
 
 def append_to_parquet(result: DataFrame, folder: str, checkpoint: str,

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 from pyspark.sql import Row
 
+from tablecraft.tables import TABLE_NAMES, table_path
+
 
 class Approx(float):
     """A float equal to any float within a relative 1e-6 (engines round differently)."""
@@ -73,3 +77,14 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False, columns: bool =
     assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """The project tables of a folder as views under their names."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        path = table_path(folder, name)
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

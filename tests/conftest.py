@@ -6,11 +6,10 @@ import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
+from compare import duck_for
 from tablecraft.session import build_session
-from tablecraft.tables import TABLE_NAMES, table_path
 
 # Python renders Spark timestamps in the process's zone; UTC keeps them comparable.
 os.environ["TZ"] = "UTC"
@@ -45,16 +44,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = table_path(folder, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_for(sf001)

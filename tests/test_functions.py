@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.functions import arrays, dates, nested, text
+from tablecraft.functions.json import json_text_to_rows
 from tablecraft.operators.summaries import safe_corr
 from tablecraft.plans.people import upper_udf
 
@@ -158,3 +159,17 @@ def test_single_faults(spark):
     assert flat.agg(safe_corr("x", "y")).first()[0] is None
     huge = spark.createDataFrame([(9_000_000_000_000_000_000,)], "ms BIGINT")
     assert huge.select(millis_to_timestamp("ms")).first()[0] is None
+
+
+def test_schema_found_in_all_json_arrays(spark):
+    texts = ['[{"a": 1, "b": ["x"]}, {"a": 2, "odd name": "OBJECT<DECIMAL(1,1)>"}]', "[]", None, "[{",
+             '[{"only": {"DOUBLE": 1.5}, "a": 3000000000, "DECIMAL(2,1)": true, "n": null}]', '[{"m": 1}, {"m": "t"}]']
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    rows = json_text_to_rows(df, "t")
+    assert dict(rows.dtypes) == {"a": "bigint", "b": "array<string>", "odd name": "string", "n": "string", "m": "string",
+                                 "only": "struct<DOUBLE:double>", "DECIMAL(2,1)": "boolean"}
+    got = rows.collect()
+    assert len(got) == 5 and sorted(r.a for r in got if r.a) == [1, 2, 3000000000]
+    assert sorted(r.m for r in got if r.m) == ["1", "t"]
+    empty = json_text_to_rows(df.where("t = '[]'"), "t")
+    assert empty.collect() == []

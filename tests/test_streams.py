@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from tablecraft.functions.json import decode_posts
+from tablecraft.functions.json import POST_COLUMNS, decode_posts
 from tablecraft.operators.windows import window_counts
 from tablecraft.plans import streams
 from tablecraft.session import unique_name, work_dir
@@ -132,3 +132,45 @@ def test_watermark_bounds_state_and_drops_late_rows(spark):
     ten = [r for r in written if r[1].startswith("2024-07-26T10")]
     assert sorted((r[0], r[3]) for r in ten) == [("Close", 1), ("Open", 1)]
     assert all(not r[1].startswith("2024-07-26T12") for r in written)
+
+
+def write_messages(spark, folder, rows):
+    """Made-up broker messages, (offset, value) each, as one more file of the topic."""
+    (spark.createDataFrame([(v.encode(), o) for o, v in rows], "value BINARY, offset BIGINT")
+     .select(F.lit(None).cast("binary").alias("key"), "value", F.lit("posts").alias("topic"),
+             F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"),
+             F.lit(0).alias("timestampType")).coalesce(1).write.mode("append").parquet(folder))
+
+
+def test_each_post_once_across_a_restart(spark):
+    folder, checkpoint, table = work_dir(spark, "topic"), work_dir(spark, "ckpt"), unique_name("posts")
+
+    def run():
+        query = streams.post_stream_once(spark, streams.broker_messages(spark, folder), table, checkpoint)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return sorted((r.id, r.text) for r in spark.table(table).collect())
+
+    one, two = '{"id": 1, "text": "a"}', '{"id": 2, "text": "b", "retweetCount": "7"}'
+    write_messages(spark, folder, [(0, one), (1, two), (2, '{"id": 3, "te')])
+    write_messages(spark, folder, [(3, one), (4, '{"text": "no id"}'), (5, one + " x")])
+    assert run() == [(1, "a"), (2, "b")]
+    # After the stop come copies of both posts, a bad message delivered again, and a new post.
+    write_messages(spark, folder, [(6, two), (7, one), (2, '{"id": 3, "te'), (8, '{"id": 3, "text": ""}')])
+    assert run() == [(1, "a"), (2, "b"), (3, "")]
+    assert run() == [(1, "a"), (2, "b"), (3, "")]
+    bad = sorted((r.offset, bytes(r.value).decode()) for r in spark.table(f"{table}_quarantine").collect())
+    assert bad == [(2, '{"id": 3, "te'), (4, '{"text": "no id"}'), (5, one + " x")]
+    assert spark.table(table).columns == list(POST_COLUMNS)
+
+
+def test_parquet_result_replaces_the_one_before(spark):
+    folder = work_dir(spark, "actions").removeprefix("file:")
+    write_files(folder, range(4))
+    out = work_dir(spark, "hourly_parquet")
+    streams.hourly_action_stream_to_parquet(spark, folder, out, work_dir(spark, "ckpt"),
+                                            available_now=True).awaitTermination()
+    plain = spark.read.parquet(out).drop("batch")
+    assert sorted(rows_of(plain.collect()), key=repr) == batch_counts(spark, folder)
