@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablecraft.operators.quality import null_counts
 
 
 def load_database(spark: SparkSession, database: str,
@@ -63,6 +67,36 @@ def empty_tables(spark: SparkSession, database: str,
               "rows_after BIGINT, columns_kept BOOLEAN")
 
 
+def exported_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Names and paths of the Parquet exports in a folder, one for each table."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = [status.getPath() for status in fs.listStatus(place)]
+    return {path.getName().removesuffix(".parquet"): path.toString()
+            for path in sorted(entries, key=lambda path: path.getName()) if path.getName()[0] not in "._"}
+
+
+def copy_exported_schema(spark: SparkSession, folder: str, schema: str, database: str) -> DataFrame:
+    """Copy every table exported to ``<folder>/<schema>`` into ``database``, unchanged.
+
+    A table of the same name is replaced. Returns one row per copied table and column, read
+    from the copies: its place, type, the table's rows and the column's NULLs.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    reports = []
+    for name, path in exported_tables(spark, f"{folder}/{schema}").items():
+        spark.read.parquet(path).write.mode("overwrite").saveAsTable(f"{database}.`{name}`")
+        copy = spark.table(f"{database}.`{name}`")
+        columns = spark.createDataFrame(
+            [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(copy.schema.fields, 1)],
+            "column_name STRING, position INT, data_type STRING")
+        reports.append(null_counts(copy, name).join(F.broadcast(columns), "column_name").select(
+            "table_name", "column_name", "position", "data_type", "row_count", "null_count"))
+    if not reports:
+        raise ValueError(f"no exported tables under {folder}/{schema}")
+    return reduce(DataFrame.union, reports)
+
+
 def write_bucketed(df: DataFrame, name: str, buckets: int, column: str,
                    fmt: str = "parquet", options: Mapping[str, str] | None = None,
                    tasks_per_bucket: int | None = None) -> None:

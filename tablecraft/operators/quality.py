@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tablecraft.functions.arrays import row_null_count
 
@@ -64,3 +65,28 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
 def parse_coverage(df: DataFrame, parsed: Column) -> DataFrame:
     """One row: how many rows ``parsed`` is not NULL for, against all rows."""
     return df.agg(F.count(parsed).alias("parsed"), F.count(F.lit(1)).alias("total"))
+
+
+def write_clean_copies(df: DataFrame, table_name: str, out_dir: str, value: str = "999"
+                       ) -> list[tuple[str, str, int, int, int, int]]:
+    """Save a copy of ``df`` with NULL text filled, and one without incomplete rows.
+
+    They go to ``<out_dir>/filled/<table_name>`` and ``<out_dir>/complete/<table_name>``. A
+    row is complete if no top-level column is NULL or NaN. Returns for each column: table,
+    column, rows, NULLs filled, NULLs left and complete rows, all counted while the filled
+    copy is written.
+    """
+    fields = df.schema.fields
+    absent = {f.name: F.col(f"`{f.name}`").isNull() for f in fields}
+    bad = [absent[f.name] | F.isnan(f"`{f.name}`") if isinstance(f.dataType, (DoubleType, FloatType))
+           else absent[f.name] for f in fields]
+    complete = ~reduce(Column.__or__, (F.coalesce(b, F.lit(True)) for b in bad))
+    figures = Observation()
+    (df.observe(figures, F.count(F.lit(1)).alias("rows"), F.count_if(complete).alias("complete"),
+                *[F.count_if(absent[f.name]).alias(f"n{i}") for i, f in enumerate(fields)])
+     .na.fill(value).write.parquet(f"{out_dir}/filled/{table_name}"))
+    df.where(complete).write.parquet(f"{out_dir}/complete/{table_name}")
+    seen = figures.get
+    text = [isinstance(f.dataType, StringType) for f in fields]
+    return [(table_name, f.name, seen["rows"], seen[f"n{i}"] * text[i], seen[f"n{i}"] * (not text[i]),
+             seen["complete"]) for i, f in enumerate(fields)]

@@ -142,7 +142,7 @@ def create_table(spark: SparkSession, df: DataFrame, name: str, root: str,
     write_partitioned(df, path, partition_cols, max_records_per_file) if partition_cols \
         else _write(df, path, (), max_records_per_file)
     register_table(spark, name, path, df.schema, partition_cols)
-    rows = spark.read.parquet(path).count()
+    rows = spark.read.schema(df.schema).parquet(path).count()
     append_history(spark, root, name, "WRITE", None, path, rows, rows, 0)
     return path
 
@@ -273,7 +273,7 @@ def compact(spark: SparkSession, name: str, root: str,
     out = new_data_path(root)
     _write(laid_out, out, parts)
     register_table(spark, name, out, df.schema, parts)
-    rows = spark.read.parquet(out).count()
+    rows = spark.read.schema(df.schema).parquet(out).count()
     append_history(spark, root, name, "OPTIMIZE", current, out, rows, 0, 0)
     return {"rows_written": rows, "files_target": total_slots}
 
@@ -307,7 +307,7 @@ def cluster(spark: SparkSession, name: str, root: str, columns: Sequence[str],
     out = new_data_path(root)
     _write(laid_out, out, parts, max_records_per_file=rows_per_file)
     register_table(spark, name, out, df.schema, parts)
-    written = spark.read.parquet(out).count()
+    written = spark.read.schema(df.schema).parquet(out).count()
     append_history(spark, root, name, "OPTIMIZE", current, out, written, 0, 0)
     return {"rows_written": written, "tasks": n}
 

@@ -38,6 +38,28 @@ def lookup_customer_rows(spark: SparkSession, data_dir: str,
 LOOKUP_CUSTOMER_ROWS_SQL = "SELECT * FROM retail_lines WHERE CustomerID = 20993"
 
 
+def retail_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, refunds, units and active customers per country and month of the invoice.
+
+    Lines whose date does not parse form a group of their own with a NULL month.
+    """
+    amount = F.col("Quantity") * F.col("UnitPrice")
+    month = F.trunc(F.try_to_timestamp("InvoiceDate", F.lit("M/d/yyyy H:mm")).cast("date"), "month")
+    return (load(spark, data_dir, "retail_lines").groupBy("Country", month.alias("month")).agg(
+        F.coalesce(F.sum(F.when(F.col("Quantity") > 0, amount)), F.lit(0.0)).alias("sales"),
+        F.coalesce(F.sum(F.when(F.col("Quantity") < 0, amount)), F.lit(0.0)).alias("refunds"),
+        F.sum("Quantity").alias("units"), F.countDistinct("CustomerID").alias("customers")))
+
+
+RETAIL_MONTHLY_SALES_SQL = """
+SELECT Country, CAST(date_trunc('month', try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')) AS DATE) AS month,
+       coalesce(sum(Quantity * UnitPrice) FILTER (Quantity > 0), 0) AS sales,
+       coalesce(sum(Quantity * UnitPrice) FILTER (Quantity < 0), 0) AS refunds,
+       CAST(sum(Quantity) AS BIGINT) AS units, count(DISTINCT CustomerID) AS customers
+FROM retail_lines GROUP BY 1, 2
+"""
+
+
 def store_retail(spark: SparkSession, lines: DataFrame, root: str,
                  name: str = RETAIL_TABLE, max_records_per_file: int | None = None) -> str:
     """Store retail lines partitioned by Country as table ``name``; returns the folder."""

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.operators.catalog import copy_exported_schema
 from tablecraft.operators.quality import drop_null_rows, fill_nulls, row_null_counts
 from tablecraft.operators.summaries import group_agg_spec, group_count, safe_corr
 from tablecraft.tables import column_names, load
@@ -107,3 +108,12 @@ SELECT ProductModelID, Color, ProductCategoryID, max(ListPrice) AS max_ListPrice
        count(ProductID) AS count_ProductID
 FROM products GROUP BY ProductModelID, Color, ProductCategoryID
 """
+
+
+def copy_source_schema_files(spark: SparkSession, export_dir: str, schema: str = "SalesLT",
+                             database: str | None = None) -> DataFrame:
+    """Copy every table exported for one schema into a database named after it.
+
+    Returns the columns of the copies with their types, rows and NULLs.
+    """
+    return copy_exported_schema(spark, export_dir, schema, database or schema)

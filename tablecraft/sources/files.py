@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tablecraft.functions.json import one_object
+from tablecraft.sources.records import (header_names, infer_types, read_csv_records, spans_lines,
+                                        text_schema)
 
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
@@ -29,21 +31,29 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
                       sampling_ratio: float = 1.0) -> DataFrame:
     """CSV with a header; column types inferred from the values.
 
-    Inference is an extra pass over the data; ``sampling_ratio`` below 1 makes
-    it read a fraction. ``multi_line`` lets quoted values hold line breaks,
-    at the price of reading each file in one task.
+    Inference is an extra pass over the data; ``sampling_ratio`` below 1 makes it read a
+    fraction. ``multi_line`` lets quoted values hold line breaks: files are looked
+    through for them first, and either way many tasks read a large file.
     """
+    if multi_line and spans_lines(spark, path):
+        names = text_schema(header_names(spark, path))
+        cells = read_csv_records(spark, path, names, CSV_DIALECT)
+        return read_csv_records(spark, path, infer_types(
+            cells.sample(sampling_ratio) if sampling_ratio < 1 else cells), CSV_DIALECT)
     return (spark.read.options(**CSV_DIALECT).option("inferSchema", "true")
-            .option("multiLine", str(multi_line).lower())
             .option("samplingRatio", sampling_ratio).csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
                    sep: str = ",", multi_line: bool = True) -> DataFrame:
-    """CSV with a header against a declared schema; unparseable cells become NULL."""
+    """CSV with a header against a declared schema; unparseable cells become NULL.
+
+    See :func:`read_csv_inferred` for ``multi_line``.
+    """
+    if multi_line and spans_lines(spark, path):
+        return read_csv_records(spark, path, _schema(schema), {**CSV_DIALECT, "sep": sep})
     return (spark.read.options(**CSV_DIALECT).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("multiLine", str(multi_line).lower())
-            .schema(_schema(schema)).csv(path))
+            .option("mode", "PERMISSIVE").schema(_schema(schema)).csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
@@ -92,11 +102,10 @@ def with_corrupt_column(schema: StructType | str) -> StructType:
 def read_permissive(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Every line kept; a malformed line keeps its raw text in ``_corrupt_record``.
 
-    A line that is no JSON object gives NULL in every declared column; a line
-    with a value of the wrong type keeps its other values.
+    A line that is not one complete JSON object gives NULL in every declared column; a
+    line with a value of the wrong type keeps its other values.
     """
-    return (spark.read.schema(with_corrupt_column(schema)).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
+    return parse_json_lines(spark, path, schema)
 
 
 def parse_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -125,8 +134,11 @@ def read_drop_malformed(spark: SparkSession, path: str, schema: StructType | str
 
 
 def read_fail_fast(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Typed JSON lines; the first malformed record fails the whole read."""
-    return spark.read.schema(_schema(schema)).option("mode", "FAILFAST").json(path)
+    """Typed JSON lines; the first malformed record fails the whole read, whatever is read of it."""
+    lines = parse_json_lines(spark, path, schema)
+    broken = F.raise_error(F.concat(F.lit("malformed record: "), F.col(CORRUPT_COLUMN))).cast("boolean")
+    return (lines.where(F.when(F.col(CORRUPT_COLUMN).isNotNull(), broken).otherwise(True))
+            .drop(CORRUPT_COLUMN))
 
 
 def read_quarantine(spark: SparkSession, path: str, schema: StructType | str,
@@ -146,9 +158,10 @@ def read_quarantine(spark: SparkSession, path: str, schema: StructType | str,
         *[F.when(~bad, F.col(f.name)).alias(f.name) for f in schema.fields],
         F.col(CORRUPT_COLUMN).alias("line"), bad.alias("malformed"))
     tagged.write.mode("errorifexists").partitionBy("malformed").parquet(out_dir)
-    good = (spark.read.schema(StructType([*schema.fields, StructField("line", StringType())]))
-            .parquet(f"{out_dir}/malformed=false").drop("line"))
-    return good, f"{out_dir}/malformed=true"
+    both = StructType([*schema.fields, StructField("line", StringType()),
+                       StructField("malformed", BooleanType())])
+    good = spark.read.schema(both).parquet(out_dir).where("NOT malformed")
+    return good.drop("line", "malformed"), f"{out_dir}/malformed=true"
 
 
 def read_quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:

@@ -82,14 +82,20 @@ TABLE_SCHEMAS = {
 }
 
 
-def column_names(table: str) -> list[str]:
-    """Top-level column names of a project table, in file order."""
-    names, depth, token = [], 0, ""
+def table_columns(table: str) -> list[tuple[str, str]]:
+    """Name and type of each top-level column of a project table, in file order."""
+    columns, depth, token = [], 0, ""
     for ch in TABLE_SCHEMAS[table] + ",":
         depth += {"<": 1, "(": 1, ">": -1, ")": -1}.get(ch, 0)
         if ch == "," and depth == 0:
-            names.append(token.strip().split(" ", 1)[0])
+            name, kind = token.strip().split(" ", 1)
+            columns.append((name, kind))
             token = ""
         else:
             token += ch
-    return names
+    return columns
+
+
+def column_names(table: str) -> list[str]:
+    """Top-level column names of a project table, in file order."""
+    return [name for name, _ in table_columns(table)]
