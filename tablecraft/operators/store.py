@@ -7,8 +7,11 @@ one row to the table's history (a small Parquet table). Readers only ever
 follow the catalog name. Superseded folders stay until
 :func:`obsolete_files` lists them past a retention period.
 
-Limits: one writer at a time; the switch of the name is not atomic; an upsert
-rewrites the whole table. An open table format removes these limits.
+A merge into a partitioned table rewrites only the partitions that it changes: the
+catalog lets each partition have a folder of its own, so all others stay where they are.
+
+Limits: one writer at a time; the switch of the name or of several partitions is not
+atomic. An open table format removes these limits.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ import datetime as dt
 import math
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,15 +161,41 @@ def _partition_cols(spark: SparkSession, name: str) -> list[str]:
 # Upsert
 # ---------------------------------------------------------------------------
 
-def merge_frames(target: DataFrame, source: DataFrame, key: str,
-                 update_cols: Sequence[str]) -> DataFrame:
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_partitions(partition_cols: Sequence[str], values: Sequence[Row]) -> Column:
+    """Rows of the given partitions; Spark then reads only their folders."""
+    each = [reduce(Column.__and__, (F.col(f"`{c}`").eqNullSafe(F.lit(row[c])) for c in partition_cols))
+            for row in values]
+    return reduce(Column.__or__, each, F.lit(False))
+
+
+def switch_partitions(spark: SparkSession, name: str, path: str, partition_cols: Sequence[str]) -> None:
+    """Point the table at the partition folders under ``path``; its other partitions stay."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    level = [("", place)]
+    for column in partition_cols:
+        level = [(f"{spec}, `{column}` = {_sql_text(unquote(child.getPath().getName().split('=', 1)[1]))}",
+                  child.getPath()) for spec, folder in level for child in fs.listStatus(folder)
+                 if child.isDirectory() and "=" in child.getPath().getName()]
+    for spec, folder in level:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec[2:]})")
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION ({spec[2:]}) LOCATION {_sql_text(folder.toString())}")
+
+
+def merge_frames(target: DataFrame, source: DataFrame, key: str, update_cols: Sequence[str],
+                 touched: Column | None = None) -> DataFrame:
     """The merged rows of an upsert, with ``_updated`` and ``_inserted`` flags.
 
     Matched target rows take the listed columns from the source, even NULLs;
     other columns stay. Source rows matching no target row are inserted
     whole, so are source rows with a NULL key; target rows with a NULL key
     stay. Source columns are cast to the target's types, and a value that
-    does not fit is an error.
+    does not fit is an error. With ``touched`` only target rows for which it holds
+    are returned; the others must have no match.
 
     The plan touches the target once for the join and once for its matching
     keys; the change set side is usually small, so Spark broadcasts it when
@@ -178,7 +209,7 @@ def merge_frames(target: DataFrame, source: DataFrame, key: str,
     changes = src.where(F.col(key).isNotNull()).select(
         key, *[F.col(c).alias(f"_new_{c}") for c in update_cols],
         F.lit(True).alias("_matched"))
-    joined = target.join(changes, on=key, how="left")
+    joined = (target if touched is None else target.where(touched)).join(changes, on=key, how="left")
     updated = joined.select(
         *[(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c))
            if c in update_cols else F.col(c)).alias(c) for c in target.columns],
@@ -203,15 +234,25 @@ def check_unique_matches(target: DataFrame, source: DataFrame, key: str) -> None
 
 def upsert(spark: SparkSession, name: str, root: str, source: DataFrame, key: str,
            update_cols: Sequence[str]) -> dict[str, int]:
-    """Merge ``source`` into table ``name`` on ``key`` and switch the name.
+    """Merge ``source`` into table ``name`` on ``key``.
 
-    Returns the run's counts. See :func:`merge_frames` for the rules.
+    Of a partitioned table only the partitions with updated or inserted rows are
+    rewritten, unless the update moves rows between partitions. Returns the run's counts;
+    ``rows_written`` are the rows in the table afterwards. See :func:`merge_frames` for
+    the rules.
     """
     current = table_location(spark, name)
     target = spark.table(name)
     parts = _partition_cols(spark, name)
     check_unique_matches(target, source, key)
-    merged = merge_frames(target, source, key, update_cols)
+    partial = bool(parts) and not set(parts) & set(update_cols)
+    touched = None
+    if partial:
+        keys = source.select(F.col(key).cast(target.schema[key].dataType).alias(key)).distinct()
+        matched = target.select(*parts, key).join(keys, on=key, how="left_semi")
+        added = merge_frames(target, source, key, update_cols, F.lit(False))
+        touched = in_partitions(parts, matched.select(*parts).union(added.select(*parts)).distinct().collect())
+    merged = merge_frames(target, source, key, update_cols, touched)
     obs = Observation("merge")
     observed = merged.observe(
         obs, F.count(F.lit(1)).alias("rows"),
@@ -219,11 +260,44 @@ def upsert(spark: SparkSession, name: str, root: str, source: DataFrame, key: st
     out = new_data_path(root)
     data = observed.drop("_updated", "_inserted")
     write_partitioned(data, out, parts) if parts else _write(data, out, ())
-    register_table(spark, name, out, target.schema, parts)
+    if partial:
+        switch_partitions(spark, name, out, parts)
+    else:
+        register_table(spark, name, out, target.schema, parts)
     m = obs.get
-    counts = {"rows_written": m["rows"], "rows_inserted": m["inserted"],
-              "rows_updated": m["updated"]}
-    append_history(spark, root, name, "MERGE", current, out, **counts)
+    counts = {"rows_written": spark.table(name).count() if partial else m["rows"],
+              "rows_inserted": m["inserted"], "rows_updated": m["updated"]}
+    append_history(spark, root, name, "MERGE", None if partial else current, out, **counts)
+    return counts
+
+
+def replace_groups(spark: SparkSession, name: str, root: str, batch: DataFrame,
+                   keys: Sequence[str]) -> dict[str, int]:
+    """Replace whole groups of rows, such as the lines of an invoice, by those of ``batch``.
+
+    A group is all rows with the same ``keys``, which must include the partition columns.
+    Stored rows of a group in the batch give way to the batch's rows of it; new groups are
+    added, so merging a batch again changes nothing. Stored rows with a NULL key match
+    nothing and stay; in the batch a NULL key is an error. Only partitions named in the batch
+    are rewritten. ``batch`` is read several times: save it first (:func:`save_change_set`).
+    """
+    target, parts = spark.table(name), _partition_cols(spark, name)
+    if not parts or not set(parts) <= set(keys):
+        raise ValueError(f"keys must include the partition columns of {name}: {parts}")
+    if not batch.where(reduce(Column.__or__, (F.col(f"`{k}`").isNull() for k in keys))).isEmpty():
+        raise ValueError(f"rows of the batch have a NULL in {', '.join(keys)}")
+    rows = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.schema])
+    partitions = rows.select(*parts).distinct().collect()
+    if not partitions:
+        return {"rows_written": target.count(), "rows_inserted": 0, "rows_updated": 0}
+    current = target.where(in_partitions(parts, partitions))
+    kept = current.join(rows.select(*keys).distinct(), on=list(keys), how="left_anti").select(*target.columns)
+    replaced = current.count() - kept.count()
+    out = new_data_path(root)
+    write_partitioned(kept.union(rows), out, parts)
+    switch_partitions(spark, name, out, parts)
+    counts = {"rows_written": spark.table(name).count(), "rows_inserted": rows.count(), "rows_updated": replaced}
+    append_history(spark, root, name, "REPLACE", None, out, **counts)
     return counts
 
 
@@ -299,7 +373,7 @@ def cluster(spark: SparkSession, name: str, root: str, columns: Sequence[str],
     if len(columns) == 1:
         order = [F.col(columns[0])]
     else:
-        order = [z_order_value(df, columns)]
+        order = [z_order_value(df, columns, rows, n)]
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     keyed = df.withColumn("_order", F.struct(*order)).withColumn("_h", row_hash)
     laid_out = (keyed.repartitionByRange(n, *[F.col(p) for p in parts], "_order", "_h")
@@ -312,28 +386,37 @@ def cluster(spark: SparkSession, name: str, root: str, columns: Sequence[str],
     return {"rows_written": written, "tasks": n}
 
 
-def z_order_value(df: DataFrame, columns: Sequence[str], bits: int = 8,
-                  relative_error: float = 0.001):
-    """A Z-order value for several numeric or date columns.
+def rank_step(column: Column, bounds: Sequence) -> Column:
+    """How many of the sorted ``bounds`` are at or below the value, by halving them."""
+    def among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(column < F.lit(bounds[middle]), among(low, middle)).otherwise(among(middle + 1, high))
+    return among(0, len(bounds))
+
+
+def z_order_value(df: DataFrame, columns: Sequence[str], rows: int, files: int,
+                  sample_per_step: int = 100) -> Column:
+    """A Z-order value for several columns of any type that sorts: numbers, dates or text.
 
-    Each column is mapped to one of 2**bits buckets by approximate quantile
-    boundaries (computed once; a list of at most 2**bits values per column),
-    and the bucket numbers' bits are interleaved into one long.
+    Each column's values are ranked in about as many steps as there will be ``files`` (1,024
+    at most). Steps are bounded by values of a sample, whose size depends on the steps
+    alone. The bits of the ranks are then interleaved into one whole number.
     """
-    probs = [i / (2 ** bits) for i in range(1, 2 ** bits)]
-    buckets = []
-    for c in columns:
-        bounds = sorted({v for v in df.approxQuantile(c, probs, relative_error)
-                         if v is not None})
-        edges = F.array(*[F.lit(v) for v in bounds]) if bounds else F.array().cast("array<double>")
-        col = F.col(c).cast("double")
-        rank = F.size(F.filter(edges, lambda e: e <= col))
-        buckets.append(F.when(col.isNull(), F.lit(0)).otherwise(rank).cast("long"))
+    bits = min(10, 60 // len(columns), max(1, math.ceil(math.log2(max(2, files)))))
+    steps = 2 ** bits
+    share = min(1.0, sample_per_step * steps / max(1, rows))
+    sample = df.select(*[F.col(f"`{c}`") for c in columns]).sample(share, seed=7).collect()
     z = F.lit(0).cast("long")
-    for bit in range(bits):
-        for i, b in enumerate(buckets):
-            take = F.shiftright(b, bit).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(take, bit * len(buckets) + i))
+    for i, c in enumerate(columns):
+        values = sorted(row[i] for row in sample if row[i] is not None)
+        bounds = sorted({values[len(values) * k // steps] for k in range(1, steps)}) if values else []
+        column = F.col(f"`{c}`")
+        rank = F.when(column.isNull(), 0).otherwise(rank_step(column, bounds)).cast("long")
+        for bit in range(bits):
+            take = F.shiftright(rank, bit).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(take, bit * len(columns) + i))
     return z
 
 
@@ -370,19 +453,21 @@ def obsolete_files(spark: SparkSession, name: str, root: str,
                    now: dt.datetime | None = None) -> DataFrame:
     """Data files of superseded versions whose supersession is older than retention.
 
-    A folder becomes superseded when a later run of this module moved the
-    table name away from it; the time it happened is that run's time in the
-    history. The folder the name points at is never listed, nor is any input
-    that did not come from these jobs. With ``delete``, listed files are
+    A folder becomes superseded when a later run of this module rewrote the whole
+    table elsewhere; the time it happened is that run's time in the history. Files of a
+    partition that a merge replaced go with the folder they lie in. The folder the name
+    points at is never listed, nor is any input that did not come from these jobs. With ``delete``, listed files are
     removed, but only those in folders this process wrote itself.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     cutoff = now - dt.timedelta(hours=retention_hours)
     live = table_location(spark, name).rstrip("/")
     hist = table_history(spark, root, name)
-    superseded = (hist.where(F.col("input_path").isNotNull())
-                  .select(F.col("input_path").alias("folder"),
-                          F.col("run_time").alias("superseded_at"))
+    rewrites = (hist.where(F.col("input_path").isNotNull())
+                .select(F.col("version").alias("later"), F.col("run_time").alias("superseded_at")))
+    superseded = (hist.join(rewrites, F.col("later") > F.col("version"))
+                  .groupBy(F.col("output_path").alias("folder"))
+                  .agg(F.min("superseded_at").alias("superseded_at"))
                   .where(F.col("folder") != F.lit(live))
                   .where(F.col("superseded_at") <= F.lit(cutoff)))
     folders = [r["folder"] for r in superseded.select("folder").distinct().collect()

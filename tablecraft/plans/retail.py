@@ -140,6 +140,20 @@ def upsert_customers(spark: SparkSession, name: str, root: str,
     return store.upsert(spark, name, root, staged, "CustomerID", ["StockCode"])
 
 
+def correct_invoices(spark: SparkSession, lines: DataFrame, batch: DataFrame, root: str | None = None,
+                     name: str = RETAIL_TABLE) -> DataFrame:
+    """Store ``lines`` by Country and replace every invoice that ``batch`` sends again.
+
+    An invoice is a (Country, InvoiceNo) pair and is replaced as a whole. Only countries in
+    the batch are rewritten. Returns the table after the merge, read by name.
+    """
+    root = _root(spark, root)
+    store_retail(spark, lines, root, name)
+    saved = store.save_change_set(spark, batch, f"{name}_corrections", root)
+    store.replace_groups(spark, name, root, saved, [*PARTITION_COLUMNS, "InvoiceNo"])
+    return spark.table(name)
+
+
 def retail_upsert_by_customer(spark: SparkSession, csv_path: str,
                               customers: Sequence[int] = DEFAULT_CUSTOMERS,
                               root: str | None = None, name: str = "retail") -> DataFrame:

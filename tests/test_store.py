@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators import store
 from tablecraft.plans import retail
-from tablecraft.session import work_dir
+from tablecraft.session import unique_name, work_dir
 from tablecraft.tables import load
 
 T_SCHEMA = "k BIGINT, v STRING, w INT"
@@ -171,3 +171,50 @@ def test_z_order_narrows_both_keys(spark, sf001):
     assert after[0] <= before[0] and after[1] <= before[1]
     assert sorted_rows(spark.table("retail_zz")) == sorted_rows(
         lines.select(*spark.table("retail_zz").columns))
+
+
+def partition_files(spark, name, column):
+    rows = spark.table(name).select(column, F.col("_metadata.file_path").alias("path")).distinct().collect()
+    return {value: {r.path for r in rows if r[0] == value} for value in {r[0] for r in rows}}
+
+
+def test_merges_rewrite_only_the_partitions_they_change(spark):
+    rows = [(1, "a", 1, "x"), (1, "b", 2, "it's / 1"), (2, "c", 3, "x"), (3, "d", 4, "é"), (None, "e", 5, None)]
+    schema = "k INT, v STRING, w INT, p STRING"
+    name, root = unique_name("parts"), work_dir(spark, "parts")
+    store.create_table(spark, spark.createDataFrame(rows, schema), name, root, ["p"])
+    before = partition_files(spark, name, "p")
+    source = spark.createDataFrame([(1, "new", 0, "é"), (9, "added", 9, "y")], schema)
+    counts = store.upsert(spark, name, root, source, "k", ["v"])
+    assert counts == {"rows_written": 6, "rows_inserted": 1, "rows_updated": 2}
+    want = [(1, "new", 1, "x"), (1, "new", 2, "it's / 1"), *rows[2:], (9, "added", 9, "y")]
+    assert sorted(map(tuple, spark.table(name).select("k", "v", "w", "p").collect()), key=repr) == sorted(want, key=repr)
+    after = partition_files(spark, name, "p")
+    assert {p for p in before if before[p] == after[p]} == {"é", None}
+
+    batch = spark.createDataFrame([(2, "c2", 30, "x"), (2, "c3", 31, "x"), (7, "z", 7, "x")], schema)
+    for _ in range(2):
+        store.replace_groups(spark, name, root, batch, ["p", "k"])
+        got = sorted(map(tuple, spark.table(name).select("k", "v", "w", "p").collect()), key=repr)
+        kept = [row for row in want if row[0] != 2]
+        assert got == sorted([*kept, *map(tuple, batch.collect())], key=repr)
+    last = partition_files(spark, name, "p")
+    assert {p for p in last if last[p] == after.get(p)} == {"é", None, "y", "it's / 1"}
+    with pytest.raises(ValueError):
+        store.replace_groups(spark, name, root, batch.withColumn("k", F.lit(None).cast("int")), ["p", "k"])
+    # A later rewrite of the whole table leaves all folders before it to the upkeep.
+    store.compact(spark, name, root)
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=200)
+    folders = {r.path.split("/data-")[1].split("/")[0] for r in store.obsolete_files(spark, name, root, now=later).collect()}
+    assert len(folders) == 4 and spark.table(name).count() == len(got)
+
+
+def test_z_order_on_text_and_number_skips_files_for_both(spark):
+    rows = [(f"code {i * 7919 % 4000:05d}", i * 104729 % 4001, None if i % 50 else "x") for i in range(4000)]
+    name, root = unique_name("z"), work_dir(spark, "z")
+    store.create_table(spark, spark.createDataFrame(rows, "t STRING, n INT, e STRING"), name, root)
+    store.cluster(spark, name, root, ["t", "n", "e"], rows_per_file=100)
+    files = spark.table(name).select(F.col("_metadata.file_path")).distinct().count()
+    assert spark.table(name).count() == 4000 and files >= 20
+    assert store.files_covering(spark.table(name), "t", "code 01234") <= files / 2
+    assert store.files_covering(spark.table(name), "n", 1234) <= files / 2
