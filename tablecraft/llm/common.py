@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.session import work_dir
@@ -22,14 +24,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so once the driver's JVM has collected what refers to them, which with a large
+    heap may be long after a job's last step.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; every other character stays as it is."""
     return F.translate(text, UPPER, UPPER.lower())
 
 
-def columns_of(df: DataFrame) -> list[Column]:
-    """The frame's own columns, safe to select after a join with other frames."""
-    return [df[f"`{name}`"] for name in df.columns]
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the one column ``row`` beside its ``doc_id``.
+
+    Other columns can then be added without meeting names that ``docs`` has.
+    """
+    return docs.select(F.struct("*").alias("row"), "doc_id")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``, with all their columns."""
+    return whole_rows(docs).join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def small_side(df: DataFrame, rows: int, limit: int = 1_000_000) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import ascii_lower, columns_of, small_side, stored
+from tablecraft.llm.common import ascii_lower, small_side, stored, without_ids
 from tablecraft.tables import load
 
 WINDOW_WORDS = 10
@@ -146,8 +146,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame,
                       window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
     n_hit, _, _ = benchmark_hits(docs, benchmark, window)
-    hit = n_hit.select(F.col("doc_id").alias("_id"))
-    return docs.join(hit, docs["doc_id"] == F.col("_id"), "left_anti").select(*columns_of(docs))
+    return without_ids(docs, n_hit)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

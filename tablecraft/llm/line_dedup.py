@@ -13,17 +13,24 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import columns_of, small_side, stored
+from tablecraft.llm.common import small_side, stored, whole_rows
 from tablecraft.tables import load
 
 MIN_SITES = 10
 SKETCH_BITS = 12
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def bare(line: Column) -> Column:
+    """The line without the white space around it."""
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def line_key(line: Column) -> Column:
-    """Names a line by 96 bits, whatever spaces surround it."""
-    bare = F.trim(line)
-    return F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b"))
+    """Names a line by 96 bits, whatever white space surrounds it."""
+    return F.struct(F.xxhash64(bare(line)).alias("a"), F.hash(bare(line)).alias("b"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -50,29 +57,32 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     boilerplate; it is left as it is, for the removal of duplicate documents. Blank
     lines, NULL texts and NULL sites count for nothing. Line breaks are line feeds.
     """
-    lines = F.split("text", "\n")
-    every = (docs.select("doc_id", F.col(site_col).alias("site"), F.explode(lines).alias("line"))
-             .where("trim(line) != ''")
-             .select("doc_id", "site", line_key(F.col("line")).alias("key")))
+    lines, text_name = F.split("text", "\n"), F.xxhash64("text")
+    every = (docs.select("doc_id", text_name.alias("text_name"), F.col(site_col).alias("site"),
+                         F.posexplode(lines).alias("at", "line"))
+             .where(bare(F.col("line")) != "")
+             .select("doc_id", "text_name", "site", "at", line_key(F.col("line")).alias("key")))
     # A line on so many sites occurs at least as often; most lines end here.
     often = stored(every.groupBy("key").agg(F.count("*").alias("n"))
                    .where(F.col("n") >= min_sites).select("key"), "often")
     repeated = stored(every.join(small_side(often, often.count()), "key"), "repeated")
     spread = stored(spread_lines(repeated, min_sites), "boilerplate")
     later = F.col("doc_id") != F.col("first_doc")
-    cuts = (repeated.join(small_side(spread, spread.count()), "key")
-            .groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.collect_set(F.when(later, F.col("key"))).alias("_keys"),
-                 F.collect_set(F.when(~later, F.col("key"))).alias("_firsts"))
-            .where("size(_keys) > 0"))
-    joined = (docs.join(cuts, docs["doc_id"] == F.col("_id"), "left")
-              .withColumn("_kept", F.when(F.col("_id").isNotNull(), F.filter(
-                  lines, lambda line: ~F.array_contains("_keys", line_key(line))))))
-    has_own = F.exists("_kept", lambda line: (F.trim(line) != "") & (
-        (F.size("_firsts") == 0) | ~F.array_contains("_firsts", line_key(line))))
-    text = F.when(has_own, F.array_join("_kept", "\n")).otherwise(docs["text"])
-    return joined.select(*[text.alias(name) if name == "text" else column
-                           for name, column in zip(docs.columns, columns_of(docs))])
+    # Lines go by their places, so a text of very many lines takes no longer for each.
+    cuts = (repeated.join(small_side(spread, spread.count()), "key").groupBy("doc_id", "text_name")
+            .agg(F.collect_set(F.when(later, F.col("at"))).alias("cut"),
+                 F.collect_set(F.when(~later, F.col("at"))).alias("first"))
+            .where("size(cut) > 0"))
+    joined = (whole_rows(docs).withColumn("text_name", F.xxhash64("row.text"))
+              .join(cuts, ["doc_id", "text_name"], "left")
+              .withColumn("lines", F.when(F.col("cut").isNotNull(), F.split("row.text", "\n"))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
+    joined = joined.withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
+    has_own = F.exists(F.array_except("kept", "first"), lambda at: bare(F.get("lines", at)) != "")
+    text = (F.when(has_own, F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n"))
+            .otherwise(F.col("row.text")))
+    return joined.select(*[text.alias(name) if name == "text" else F.col("row").getField(name).alias(name)
+                           for name in docs.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import columns_of, stored
+from tablecraft.llm.common import stored, whole_rows
 from tablecraft.llm.textscan import find_words, text_blocks
 from tablecraft.tables import load
 
@@ -114,12 +114,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, to the nearest whole text."""
-    copies = (mix_sources(docs, **options).where("taken > 0")
-              .groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")))
-    joined = docs.join(copies.where("_copies > 0"), docs["doc_id"] == F.col("_id"))
-    return (joined.select(*columns_of(docs), F.explode(F.sequence(F.lit(1), "_copies"))
-                          .alias("_epoch")).drop("_epoch"))
+    copies = (mix_sources(docs, **options).where("taken > 0").groupBy("doc_id")
+              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")))
+    return (whole_rows(docs).join(copies.where("copies > 0"), "doc_id")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

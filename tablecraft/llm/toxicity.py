@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import columns_of, small_side, stored
+from tablecraft.llm.common import small_side, stored, without_ids
 from tablecraft.llm.textscan import Texts, Words, distinct, find_words, run_starts, text_blocks
 from tablecraft.tables import load
 
@@ -217,9 +217,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    toxic = (score_toxicity(docs, labels).where(F.col("score") >= threshold)
-             .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(toxic, docs["doc_id"] == F.col("_id"), "left_anti").select(*columns_of(docs))
+    return without_ids(docs, score_toxicity(docs, labels).where(F.col("score") >= threshold))
 
 
 def is_held_out(remainders: int, which: int = 1) -> Column:

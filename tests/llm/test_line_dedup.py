@@ -35,3 +35,23 @@ def test_short_pages_lose_boilerplate_and_copies_stay_whole(spark):
 
 def test_empty(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_white_space_alone_is_no_text(spark):
+    article = [f"paragraph {i} that many sites print" for i in range(3)]
+    rows = [(i, "k", "\n".join(article), f"s{i}") for i in range(12)]
+    rows += [(50 + i, "k", "\r\n".join([*article, blank]), f"s{i}") for i, blank in enumerate(["\t", "\r", " \x0b\f ", ""])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id: r.text for r in remove_boilerplate(docs).collect()} == {i: text for i, _, text, _ in rows}
+
+
+def test_long_text_and_repeated_ids(spark):
+    menu = [f"entry {i} of a very long menu" for i in range(50_000)]
+    own = [f"own line {i}" for i in range(50_000)]
+    long = [line for pair in zip(menu, own) for line in pair]
+    rows = [(i, "k", "\n".join(menu[:25_000] if i else menu), f"s{i}") for i in range(11)]
+    rows += [(20, "k", "\n".join(long), "s11"), (21, "k", "x\nentry 1 of a very long menu", "s1"),
+             (21, "k", "entry 1 of a very long menu\ny", "s2")]
+    got = [(r.doc_id, r.text) for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert dict(got)[20] == "\n".join([line for i, line in enumerate(long) if i % 2 or i >= 50_000])
+    assert sorted(text for i, text in got if i == 21) == ["x", "y"] and len(got) == len(rows)
