@@ -16,6 +16,7 @@ back. So every pair counts, and no task holds more than its share of the rare on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import stored
+from tablecraft.llm.common import release_shuffles, stored
 from tablecraft.llm.textscan import find_words, mix, run_starts, text_blocks, word_hashes
 from tablecraft.llm.toxicity import is_held_out
 from tablecraft.tables import load
@@ -33,6 +34,7 @@ FREQUENT = 1 << 20
 COMMON = 1 << 16
 PAIRS = 1 << 22
 FLUSH = 1 << 21
+ROUNDS = 4
 
 U64 = np.uint64
 # An odd factor and its inverse spread the names of pairs over all shards and back.
@@ -40,8 +42,11 @@ SPREAD = U64(0x9E3779B97F4A7C15)
 GATHER = U64(pow(int(SPREAD), -1, 1 << 64))
 END = mix(np.array([2**63], U64))[0]
 COUNT_SCHEMA = "shard INT, keys BINARY, counts BINARY"
-SUM_SCHEMA = "row BIGINT, doc_id BIGINT, tokens BIGINT, known BIGINT, base DOUBLE, score DOUBLE"
-SUM_NAMES = [part.split()[0] for part in SUM_SCHEMA.split(", ")]
+# Texts whose sums travel together, as a power of two.
+BLOCK_BITS = 10
+SUM_SCHEMA = ("block BIGINT, rows BINARY, ids BINARY, tokens BINARY, known BINARY, base BINARY, "
+              "score BINARY")
+TEXT_SCHEMA = "doc_id BIGINT, tokens BIGINT, known BIGINT, base DOUBLE, score DOUBLE"
 ASKED_SCHEMA = "shard INT, befores BINARY, words BINARY, rows BINARY, contexts BINARY"
 PART_SCHEMA = (f"row BIGINT, ids BINARY, tokens BINARY, answered BINARY, places BINARY, "
                f"{ASKED_SCHEMA}, detour BOOLEAN")
@@ -340,6 +345,15 @@ def log_chances(pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray, mode
                      + w[:, 2] / (model.types + 1)))
 
 
+def in_blocks(rows: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums of sorted rows, one packed row for each block of texts."""
+    begins = run_starts(rows >> BLOCK_BITS)
+    for i, j in zip(begins, np.append(begins[1:], len(rows))):
+        yield packed(SUM_SCHEMA, block=int(rows[i] >> BLOCK_BITS),
+                     rows=(rows[i:j] & ((1 << BLOCK_BITS) - 1)).astype(np.uint16),
+                     **{name: column[i:j] for name, column in columns.items()})
+
+
 def score_frequent(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """Each text with the sums over its frequent pairs."""
     for batch in batches:
@@ -349,13 +363,13 @@ def score_frequent(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[
             text = np.repeat(np.arange(n), answered)
             base, score = log_chances(*evidence_of(model.pairs[at], model.pair_counts[at],
                                                    model.word_counts), model)
-            yield pa.record_batch([row.as_py() + np.arange(n), ids, tokens, answered,
-                                   *(np.bincount(text, x, n).astype(float) for x in (base, score))],
-                                  names=SUM_NAMES)
+            yield from in_blocks(row.as_py() + np.arange(n), ids=ids, tokens=tokens, known=answered,
+                                 base=np.bincount(text, base, n).astype(float),
+                                 score=np.bincount(text, score, n).astype(float))
 
 
 def score_others(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Sums over the other pairs of one shard, per text."""
+    """Sums over the other pairs of one shard, for the texts that have them."""
     for batch in batches:
         for row in zip(*batch.columns):
             pairs, contexts, words, sizes, rows = (restored(c, np.int64) for c in row)
@@ -363,9 +377,26 @@ def score_others(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa
             begins = run_starts(rows[order])
             known, base, score = (np.add.reduceat(np.repeat(x, sizes)[order], begins) for x in (
                 (words > 0).astype(np.int64), *log_chances(pairs, contexts, words, model)))
-            yield pa.record_batch([pa.array(rows[order][begins]), pa.nulls(len(begins), pa.int64()),
-                                   pa.array(np.zeros(len(begins), np.int64)), pa.array(known),
-                                   pa.array(base), pa.array(score)], names=SUM_NAMES)
+            yield from in_blocks(rows[order][begins], known=known, base=base, score=score)
+
+
+def add_sums(parts: pa.Table) -> pa.Table:
+    """The texts of one block with the totals of their sums."""
+    sums = np.zeros((3, 1 << BLOCK_BITS))
+    ids, tokens, there = [], [], []
+    for rows, own_ids, own_tokens, *values in zip(*(parts.column(name) for name in (
+            "rows", "ids", "tokens", "known", "base", "score"))):
+        at = restored(rows, np.uint16)
+        for total, value, kind in zip(sums, values, (np.int64, np.float64, np.float64)):
+            total[at] += restored(value, kind)
+        if own_ids.is_valid:
+            there.append(at)
+            ids.append(restored(own_ids, np.int64))
+            tokens.append(restored(own_tokens, np.int64))
+    at = np.concatenate(there)
+    known, base, score = sums[:, at]
+    return pa.table({"doc_id": np.concatenate(ids), "tokens": np.concatenate(tokens),
+                     "known": known.astype(np.int64), "base": base, "score": score})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -412,12 +443,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                    .mapInArrow(lambda b: ask(b, model, bits), PART_SCHEMA), "parts")
     asked = parts.where("shard is not null")
     names = [part.split()[0] for part in ASKED_SCHEMA.split(", ")]
-    by_word = counts.select("shard", "keys", "counts").groupBy("shard")
-    moved = (asked.where("detour").select(names).groupBy("shard").cogroup(by_word)
-             .applyInArrow(lambda a, c: add_contexts(a, c, bits), ASKED_SCHEMA))
-    others = stored(asked.where("not detour").select(names).union(moved).groupBy("shard")
-                    .cogroup(by_word).applyInArrow(lambda a, c: answer(a, c, word_counts),
-                                                   EVIDENCE_SCHEMA), "evidence")
+    by_word = counts.select("shard", "keys", "counts")
+    moved = stored(asked.where("detour").select(names).groupBy("shard").cogroup(by_word.groupBy("shard"))
+                   .applyInArrow(lambda a, c: add_contexts(a, c, bits), ASKED_SCHEMA), "moved")
+    # The questions are as large as the texts, so only some shards' are shuffled at a time.
+    answers = []
+    for turn in range(ROUNDS):
+        release_shuffles(docs.sparkSession)
+        now = F.col("shard") % ROUNDS == turn
+        answers.append(stored(
+            asked.where("not detour").select(names).union(moved).where(now).groupBy("shard")
+            .cogroup(by_word.where(now).groupBy("shard"))
+            .applyInArrow(lambda a, c: answer(a, c, word_counts), EVIDENCE_SCHEMA), "evidence"))
+    others = reduce(DataFrame.union, answers)
+    release_shuffles(docs.sparkSession)
 
     def frequent_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -438,8 +477,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     sums = (parts.where("row is not null").select("row", "ids", "tokens", "answered", "places")
             .mapInArrow(lambda b: score_frequent(b, model), SUM_SCHEMA)
             .union(others.mapInArrow(lambda b: score_others(b, small), SUM_SCHEMA))
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in (
-                "tokens", "known", "base", "score"))))
+            .groupBy("block").applyInArrow(add_sums, TEXT_SCHEMA))
     return sums.select(
         "doc_id", held_out.alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score")
