@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.common import small_side, stored, without_ids
-from tablecraft.llm.textscan import Texts, Words, distinct, find_words, run_starts, text_blocks
+from tablecraft.llm.textscan import (LOWER_VALUES, Texts, Words, distinct, find_words, run_starts,
+                                     span_hashes, text_blocks)
 from tablecraft.tables import load
 
 THRESHOLD = 0.7
-# Labelled rows that trees and calibration are fitted on, and entries of the lexicon.
+# Labelled rows that trees and calibration are fitted on.
 FIT_ROWS = 50_000
-LEXICON_SIZE = 20_000
+# The share of toxic texts that must have a lexicon entry. It bounds the lexicon by the length
+# of texts, not by their number: to 100,000 times the stems of a mean toxic text.
+LEAST_SHARE = 1e-5
 # How much likelier a lexicon entry is in toxic texts, at least, and by how many standard errors.
 LEAST_RATIO = 2.0
 SURE = 2.0
@@ -36,31 +39,38 @@ SURE = 2.0
 SECOND_PERSON = ["you", "your", "yours", "u", "tu", "toi", "te", "ton", "ta", "vous", "votre",
                  "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tú", "ti", "usted", "vosotros"]
 NEAR_WORDS = 5
-STEM_BYTES = (4, 5, 6)
+STEM_CHARS = (4, 5, 6)
 
 U64 = np.uint64
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def stems(texts: Texts, words: Words) -> dict[int, np.ndarray]:
-    """Each word's first bytes as a number, A-Z lowered, for each length in bytes up to 8."""
+def first_bytes(texts: Texts, words: Words) -> np.ndarray:
+    """Each word's first eight bytes as one number, A-Z lowered."""
     data = np.append(LOWER[texts.data], np.zeros(8, np.uint8))
-    code, found = np.zeros(len(words.starts), U64), {}
+    code = np.zeros(len(words.starts), U64)
     for k in range(8):
         at = words.starts + k
-        code = code | np.where(at < words.ends, data[at], 0).astype(U64) << U64(8 * k)
-        found[k + 1] = code
-    return found
+        code |= np.where(at < words.ends, data[at], 0).astype(U64) << U64(8 * k)
+    return code
 
 
-SECOND_PERSON_CODES = np.sort(np.array(
-    [int.from_bytes(w.encode().ljust(8, b"\0"), "little") for w in SECOND_PERSON], U64))
+def stems(texts: Texts, words: Words) -> dict[int, np.ndarray]:
+    """A hash of each word's first characters, A-Z lowered, for each length of ``STEM_CHARS``.
+
+    Lengths count characters, not bytes, so that every script gets stems of the same length.
+    A shorter word is its own stem. Stems of different lengths never share a hash.
+    """
+    begins = np.flatnonzero((texts.data & np.uint8(0xC0)) != 0x80)
+    first, begins = np.searchsorted(begins, words.starts), np.append(begins, len(texts.data))
+    values = np.take(LOWER_VALUES, texts.data)
+    ends = {k: np.minimum(begins[np.minimum(first + k, len(begins) - 1)], words.ends) for k in STEM_CHARS}
+    return {k: span_hashes(values, words.starts, ends[k]) << U64(3) | U64(k) for k in STEM_CHARS}
 
 
-def tagged(code: np.ndarray, length: int) -> np.ndarray:
-    """A stem with its length, so that stems of different lengths never meet."""
-    return code | U64(length) << U64(56)
+SECOND_PERSON_CODES = np.sort(np.array(
+    [int.from_bytes(w.encode().ljust(8, b"\0"), "little") for w in SECOND_PERSON], U64))
 
 
 def is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -77,7 +87,7 @@ def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in text_blocks(iter([part.select(["doc_id", "text"])])):
                 words = find_words(texts)
                 found = stems(texts, words)
-                once = [distinct(tagged(found[k][i:j], k)) for k in STEM_BYTES
+                once = [distinct(found[k][i:j]) for k in STEM_CHARS
                         for i, j in zip(words.first[:-1], words.first[1:])]
                 every = np.sort(np.concatenate(once))
                 begins = run_starts(every)
@@ -87,26 +97,25 @@ def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(counts * (1 - toxic), pa.int64())], names=["stem", "toxic", "clean"])
 
 
-def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> tuple[np.ndarray, np.ndarray]:
+def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Stems that mark toxic texts, sorted, and the logarithms of their ratios.
 
     A stem's ratio is its smoothed share of the toxic texts over that of the clean ones, so
-    it doesn't depend on how rare toxic texts are. A stem needs over three toxic texts and a
-    ratio above ``LEAST_RATIO`` by ``SURE`` standard errors, which keeps chance finds out. At
-    most ``size`` stems are kept, those in most toxic texts first.
+    it doesn't depend on how rare toxic texts are. A stem needs over three toxic texts, at
+    least ``LEAST_SHARE`` of them, and a ratio above ``LEAST_RATIO`` by ``SURE`` standard
+    errors, which keeps chance finds out. All such stems are kept.
     """
     toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     ratio = (F.log((F.col("toxic") + 0.5) / (toxic + 1.0))
              - F.log((F.col("clean") + 0.5) / (clean + 1.0)))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    rows = (labelled.select("doc_id", "text", "toxic")
-            .mapInArrow(count_stems, "stem BIGINT, toxic BIGINT, clean BIGINT")
-            .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic > 3").where(ratio - SURE * error > float(np.log(LEAST_RATIO)))
-            .select("stem", ratio.alias("ratio"))
-            .orderBy(F.desc("toxic"), "stem").limit(size).collect())
-    codes = np.array([r[0] for r in rows], np.int64).view(U64)
-    odds = np.array([r[1] for r in rows])
+    found = (labelled.select("doc_id", "text", "toxic")
+             .mapInArrow(count_stems, "stem BIGINT, toxic BIGINT, clean BIGINT")
+             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+             .where((F.col("toxic") > 3) & (F.col("toxic") >= LEAST_SHARE * toxic))
+             .where(ratio - SURE * error > float(np.log(LEAST_RATIO)))
+             .select("stem", ratio.alias("ratio")).toArrow())
+    codes, odds = found["stem"].to_numpy().view(U64), found["ratio"].to_numpy()
     order = np.argsort(codes)
     return codes[order], odds[order]
 
@@ -119,12 +128,11 @@ def describe(batches: Iterator[pa.RecordBatch], lexicon: np.ndarray,
         found, count = stems(texts, words), len(texts.ids)
         text_of = np.repeat(np.arange(count), np.diff(words.first))
         weight = np.zeros(len(text_of))
-        for k in STEM_BYTES if len(lexicon) else ():
-            code = tagged(found[k], k)
+        for code in found.values() if len(lexicon) else ():
             at = np.minimum(np.searchsorted(lexicon, code), len(lexicon) - 1)
             weight = np.maximum(weight, np.where(lexicon[at] == code, odds[at], 0))
         hits = np.flatnonzero(weight > 0)
-        spoken = np.flatnonzero(is_in(found[8], SECOND_PERSON_CODES))
+        spoken = np.flatnonzero(is_in(first_bytes(texts, words), SECOND_PERSON_CODES))
         # A text's own second-person words among the nearest on either side of a hit.
         near = np.zeros(len(hits), bool)
         if len(spoken):

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablecraft.llm.toxicity import is_held_out, learn_lexicon, score_toxicity, without_toxic
+from tablecraft.llm.textscan import find_words, text_blocks
+from tablecraft.llm.toxicity import is_held_out, learn_lexicon, score_toxicity, stems, without_toxic
+
+
+def stem_codes(*words: str) -> set[int]:
+    """The lexicon's codes of all stems of some words."""
+    batch = pa.record_batch([pa.array([0]), pa.array([" ".join(words)])], names=["doc_id", "text"])
+    texts = next(text_blocks(iter([batch])))
+    return {int(c) for codes in stems(texts, find_words(texts)).values() for c in codes}
 
 
 def test_held_out_accuracy(spark, documents):
@@ -38,8 +48,25 @@ def test_stems_count_by_share_not_by_number(spark):
     # A made-up insult in every toxic text and, as toxic texts are few, in more clean ones.
     rows = [(i, "some plain words" + " grobbler" * (i < 90), int(i < 40)) for i in range(400)]
     lexicon, odds = learn_lexicon(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT"))
-    found = {int(code).to_bytes(8, "little")[:-1].rstrip(b"\0") for code in lexicon}
-    assert found == {b"grob", b"grobb", b"grobbl"} and (odds > 1).all()
+    assert set(lexicon.tolist()) == stem_codes("grobbler") and (odds > 1).all()
+
+
+def test_stems_count_characters_in_every_script():
+    assert len(stem_codes("grobbler")) == 3 and stem_codes("GROBbler") == stem_codes("grobblxx")
+    # Made-up words: the first share six letters, the second three (six bytes in UTF-8).
+    assert stem_codes("дурындак") == stem_codes("дурындой")
+    assert not stem_codes("дурындак") & stem_codes("дурачина")
+    assert len(stem_codes("ab")) == 3
+
+
+def test_every_telling_stem_is_kept(spark):
+    # 8,000 made-up insults of six letters, each in five toxic texts and no clean one.
+    letters = "bcdfghjklmnpqrstvwxz"
+    insults = ["".join(letters[i // 20 ** k % 20] for k in range(4)) + "xq" for i in range(8_000)]
+    toxic = [(i, " ".join(insults[i % 100::100]), 1) for i in range(500)]
+    clean = [(i, "some plain words", 0) for i in range(500, 3_000)]
+    lexicon, _ = learn_lexicon(spark.createDataFrame(toxic + clean, "doc_id BIGINT, text STRING, toxic INT"))
+    assert len(lexicon) == 24_000 and np.isin(np.array(sorted(stem_codes(*insults)), np.uint64), lexicon).all()
 
 
 def test_without_labels_or_documents(spark, documents):
