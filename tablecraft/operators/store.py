@@ -313,6 +313,26 @@ def save_change_set(spark: SparkSession, df: DataFrame, name: str, root: str) ->
     return spark.table(name)
 
 
+def version_changes(before: DataFrame, after: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows that went or came between two stored versions, with ``change`` and ``copies``.
+
+    Rows are compared whole, NULL equal to NULL, and repeats count: a row stored five times
+    before and twice after is 'removed' with three copies. Partitions whose files are the same
+    in both versions hold the same rows and aren't read, so the cost follows the changes.
+    """
+    if partition_cols:
+        files = [df.select(*partition_cols, F.col("_metadata.file_path").alias("file")).distinct()
+                 for df in (before, after)]
+        changed = (files[0].union(files[1]).groupBy(*partition_cols, "file").count().where("count = 1")
+                   .select(*partition_cols).distinct().collect())
+        before, after = (df.where(in_partitions(partition_cols, changed)) for df in (before, after))
+    columns = [F.col(f"`{c}`") for c in after.columns]
+    both = before.select(F.lit(-1).alias("_n"), *columns).union(after.select(F.lit(1).alias("_n"), *columns))
+    counts = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return counts.select(F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"),
+                         F.abs("_n").alias("copies"), *columns)
+
+
 # ---------------------------------------------------------------------------
 # Compaction and clustering
 # ---------------------------------------------------------------------------

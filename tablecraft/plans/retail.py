@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.operators import store
-from tablecraft.session import work_dir
+from tablecraft.session import shared_dir, work_dir
 from tablecraft.sources.files import read_csv_inferred, read_csv_typed
 from tablecraft.tables import RETAIL_SCHEMA, load
 
@@ -60,6 +60,50 @@ FROM retail_lines GROUP BY 1, 2
 """
 
 
+def basket_pairs(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products in at least ``min_share`` of all baskets, with confidence and lift.
+
+    A basket is the set of codes that one invoice sells (``Quantity`` above 0). Both products
+    of such a pair must be that frequent themselves, so rarer ones are left out before pairs
+    are formed. That leaves at most ``1 / min_share`` times the mean basket's number of codes,
+    however large the table, and bounds the pairs of even the longest invoice.
+    """
+    shared_dir(lines.sparkSession)
+    sold = (lines.where("Quantity > 0 AND InvoiceNo IS NOT NULL AND StockCode IS NOT NULL")
+            .select("InvoiceNo", F.col("StockCode").alias("code")).distinct().checkpoint())
+    total = sold.select("InvoiceNo").distinct().count()
+    is_frequent = F.col("holding") / F.lit(total) >= min_share
+    frequent = sold.groupBy("code").agg(F.count(F.lit(1)).alias("holding")).where(is_frequent)
+    baskets = (sold.join(frequent, "code").groupBy("InvoiceNo")
+               .agg(F.array_sort(F.collect_list(F.struct("code", "holding"))).alias("codes")))
+    firsts = baskets.select("codes", F.posexplode("codes").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+    return counted.where(F.col("baskets") / F.lit(total) >= min_share).select(
+        F.col("a.code").alias("stock_code_a"), F.col("b.code").alias("stock_code_b"), "baskets",
+        (F.col("baskets") / F.col("a.holding")).alias("confidence_ab"),
+        (F.col("baskets") / F.col("b.holding")).alias("confidence_ba"),
+        (F.col("baskets") / F.col("a.holding") * total / F.col("b.holding")).alias("lift"))
+
+
+def retail_basket_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Products that customers buy together, and how much more often than by chance."""
+    return basket_pairs(load(spark, data_dir, "retail_lines"), min_share)
+
+
+RETAIL_BASKET_PAIRS_SQL = """
+WITH sold AS (SELECT DISTINCT InvoiceNo, StockCode AS code FROM retail_lines
+              WHERE Quantity > 0 AND InvoiceNo IS NOT NULL),
+total AS (SELECT count(DISTINCT InvoiceNo) AS n FROM sold),
+held AS (SELECT code, count(*) AS n FROM sold GROUP BY code),
+pairs AS (SELECT a.code AS a, b.code AS b, count(*) AS n
+          FROM sold a JOIN sold b ON a.InvoiceNo = b.InvoiceNo AND a.code < b.code GROUP BY ALL)
+SELECT a AS stock_code_a, b AS stock_code_b, p.n AS baskets, p.n / ha.n AS confidence_ab,
+       p.n / hb.n AS confidence_ba, p.n * t.n / (ha.n * hb.n) AS lift
+FROM pairs p JOIN held ha ON ha.code = a JOIN held hb ON hb.code = b, total t WHERE p.n / t.n >= 0.01
+"""
+
+
 def store_retail(spark: SparkSession, lines: DataFrame, root: str,
                  name: str = RETAIL_TABLE, max_records_per_file: int | None = None) -> str:
     """Store retail lines partitioned by Country as table ``name``; returns the folder."""
@@ -140,6 +184,35 @@ def upsert_customers(spark: SparkSession, name: str, root: str,
     return store.upsert(spark, name, root, staged, "CustomerID", ["StockCode"])
 
 
+UPSERTED_RETAIL_SQL = """
+SELECT InvoiceNo, CASE WHEN CustomerID IN (20993, 99999999) THEN '99999' ELSE StockCode END
+       AS StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM retail_lines
+UNION ALL
+SELECT NULL, '99999', NULL, NULL, NULL, NULL, c, NULL FROM (VALUES (20993), (99999999)) v(c)
+WHERE c NOT IN (SELECT CustomerID FROM retail_lines WHERE CustomerID IS NOT NULL)
+"""
+
+
+def retail_version_changes(spark: SparkSession, data_dir: str, customers: Sequence[int] = DEFAULT_CUSTOMERS,
+                           root: str | None = None, name: str = RETAIL_TABLE) -> DataFrame:
+    """Store the lines, upsert a stock-code change, and list every row that went or came."""
+    root = _root(spark, root)
+    first = store_retail(spark, load(spark, data_dir, "retail_lines"), root, name)
+    upsert_customers(spark, name, root, customers)
+    return store.version_changes(spark.read.schema(RETAIL_SCHEMA).parquet(first), spark.table(name),
+                                 PARTITION_COLUMNS)
+
+
+RETAIL_VERSION_CHANGES_SQL = f"""
+SELECT CASE WHEN sum(n) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(n)) AS BIGINT) AS copies,
+       InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM (SELECT *, 1 AS n FROM ({UPSERTED_RETAIL_SQL}) UNION ALL SELECT *, -1 FROM retail_lines)
+GROUP BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+HAVING sum(n) <> 0
+"""
+
+
 def correct_invoices(spark: SparkSession, lines: DataFrame, batch: DataFrame, root: str | None = None,
                      name: str = RETAIL_TABLE) -> DataFrame:
     """Store ``lines`` by Country and replace every invoice that ``batch`` sends again.

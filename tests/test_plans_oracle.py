@@ -47,6 +47,10 @@ CASES = [
     (devices.stage_device_changes, devices.STAGE_DEVICE_CHANGES_SQL, False),
     (devices.device_close_upsert, devices.DEVICE_CLOSE_UPSERT_SQL, False),
     (devices.device_close_count, devices.DEVICE_CLOSE_COUNT_SQL, False),
+    (devices.device_open_time, devices.DEVICE_OPEN_TIME_SQL, False),
+    (films.film_links_check, films.FILM_LINKS_CHECK_SQL, False),
+    (retail.retail_basket_pairs, retail.RETAIL_BASKET_PAIRS_SQL, False),
+    (retail.retail_version_changes, retail.RETAIL_VERSION_CHANGES_SQL, False),
 ]
 
 
