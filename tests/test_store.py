@@ -218,3 +218,11 @@ def test_z_order_on_text_and_number_skips_files_for_both(spark):
     assert spark.table(name).count() == 4000 and files >= 20
     assert store.files_covering(spark.table(name), "t", "code 01234") <= files / 2
     assert store.files_covering(spark.table(name), "n", 1234) <= files / 2
+
+
+def test_small_files_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "id % 2 AS half")
+    store.write_partitioned(rows, f"{tmp_path}/small", ["half"], max_records_per_file=10)
+    files = [f.name for f in tmp_path.rglob("part-*.parquet")]
+    assert len(files) >= 40 and len({name.split("-")[1] for name in files}) > 1
+    assert spark.read.parquet(f"{tmp_path}/small").count() == 400
