@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.operators import store
-from tablecraft.plans import retail
+from tablecraft.plans import films, retail
 from tablecraft.session import unique_name, work_dir
 from tablecraft.tables import load
 
@@ -226,3 +226,15 @@ def test_small_files_are_written_by_several_tasks(spark, tmp_path):
     files = [f.name for f in tmp_path.rglob("part-*.parquet")]
     assert len(files) >= 40 and len({name.split("-")[1] for name in files}) > 1
     assert spark.read.parquet(f"{tmp_path}/small").count() == 400
+
+
+def test_title_folders_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(films, "ROWS_PER_TASK", 50)
+    every = spark.read.parquet(f"{sf001}/films.parquet")
+    same = every.withColumn("title", F.lit("One title"))
+    every.union(same).write.parquet(f"{tmp_path}/films.parquet")
+    found = films.partition_films_by_title(spark, str(tmp_path), f"{tmp_path}/out")
+    assert found.where("title = 'One title'").first()["rows"] == every.count()
+    tasks = {f.name.split("-")[1] for f in tmp_path.glob("out/title_folder=*/part-*.parquet")}
+    large = list(tmp_path.glob("out/title_folder=One title/part-*.parquet"))
+    assert len(tasks) > 8 and len(large) > 1
