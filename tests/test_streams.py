@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from tablecraft.operators.windows import window_counts
 from tablecraft.plans import streams
 from tablecraft.session import unique_name, work_dir
 from tablecraft.sources.files import read_json_typed
-from tablecraft.streaming.jobs import (append_to_parquet, hourly_counts_with_watermark,
-                                       read_latest_result, tag_counts)
+from tablecraft.streaming.jobs import (LOCAL_CHECKPOINT, SHORT_LOGS, _start, append_to_parquet,
+                                       hourly_counts_with_watermark, read_latest_result, tag_counts)
 from tablecraft.tables import ACTIONS_SCHEMA
 
 # Made-up action events: one exactly on the hour, a NULL action, a NULL time,
@@ -174,3 +175,18 @@ def test_parquet_result_replaces_the_one_before(spark):
                                             available_now=True).awaitTermination()
     plain = spark.read.parquet(out).drop("batch")
     assert sorted(rows_of(plain.collect()), key=repr) == batch_counts(spark, folder)
+
+
+
+def test_settings_for_many_short_triggers_hold_for_the_stream_only(spark):
+    folder, seen = work_dir(spark, "topic"), {}
+    names = [*SHORT_LOGS, *LOCAL_CHECKPOINT]
+    before = [spark.conf.get(name, None) for name in names]
+
+    def start():
+        seen.update({name: spark.conf.get(name, None) for name in names})
+        return SimpleNamespace(isActive=False)
+
+    _start(spark, start, folder)
+    assert seen == {**SHORT_LOGS, **LOCAL_CHECKPOINT}
+    assert [spark.conf.get(name, None) for name in names] == before
