@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from tablecraft.functions.json import POST_COLUMNS, decode_posts
+from tablecraft.operators.store import table_location
 from tablecraft.operators.windows import window_counts
 from tablecraft.plans import streams
 from tablecraft.session import unique_name, work_dir
@@ -177,6 +178,24 @@ def test_parquet_result_replaces_the_one_before(spark):
     assert sorted(rows_of(plain.collect()), key=repr) == batch_counts(spark, folder)
 
 
+def test_triggers_do_not_look_up_the_published_table(spark):
+    folder, table = work_dir(spark, "topic"), unique_name("posts")
+    write_messages(spark, folder, [(0, '{"id": 1}')])
+    query = streams.post_stream_table(spark, streams.broker_messages(spark, folder), table, work_dir(spark, "ckpt"))
+    try:
+        query.processAllAvailable()
+        assert [r.id for r in spark.table(table).collect()] == [1]
+        write_messages(spark, folder, [(1, '{"id": 2}')])
+        query.processAllAvailable()
+        assert sorted(r.id for r in spark.table(table).collect()) == [1, 2]
+        spark.sql(f"DROP VIEW {table}")
+        write_messages(spark, folder, [(2, '{"id": 3}')])
+        query.processAllAvailable()
+        assert spark.read.parquet(table_location(spark, f"{table}_files")).count() == 3
+    finally:
+        query.stop()
+
+
 
 def test_settings_for_many_short_triggers_hold_for_the_stream_only(spark):
     folder, seen = work_dir(spark, "topic"), {}
