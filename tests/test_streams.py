@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
@@ -196,6 +197,16 @@ def test_triggers_do_not_look_up_the_published_table(spark):
         query.stop()
 
 
+def test_remembered_ids_are_saved_as_changes(spark):
+    folder, checkpoint = work_dir(spark, "topic"), work_dir(spark, "ckpt")
+    write_messages(spark, folder, [(0, '{"id": 1}')])
+    query = streams.post_stream_once(spark, streams.broker_messages(spark, folder), unique_name("posts"), checkpoint)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert list(Path(checkpoint.removeprefix("file:")).glob("state/**/*.changelog"))
+
 
 def test_settings_for_many_short_triggers_hold_for_the_stream_only(spark):
     folder, seen = work_dir(spark, "topic"), {}
